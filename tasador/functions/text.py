@@ -53,14 +53,19 @@ def _java_class(chars) -> str:
 
 
 def fold_to_ascii(col) -> Column:
-    """Lower-case and fold to ASCII as NFKD would; other non-ASCII is dropped."""
+    """Lower-case and fold to ASCII as NFKD would; other non-ASCII is dropped.
+
+    Single-character folds go through one ``translate``; the few characters
+    that expand to several letters are looked up per character, and only in
+    strings that contain one of them.
+    """
     c = F.lower(F.col(col) if isinstance(col, str) else col)
     src, dst, multi = _fold_tables()
-    expanded = c
-    for out, chars in sorted(multi.items()):
-        expanded = F.regexp_replace(expanded, _java_class(chars), out.replace("\\", "\\\\").replace("$", "\\$"))
-    all_multi = _java_class([ch for chars in multi.values() for ch in chars])
-    c = F.when(c.rlike(all_multi), expanded).otherwise(c)
+    pairs = sorted((ch, out) for out, chars in multi.items() for ch in chars)
+    expansions = F.create_map(*[F.lit(x) for kv in pairs for x in kv])
+    expanded = F.array_join(F.transform(
+        F.split(c, ""), lambda ch: F.coalesce(F.try_element_at(expansions, ch), ch)), "")
+    c = F.when(c.rlike(_java_class([ch for ch, _ in pairs])), expanded).otherwise(c)
     c = F.translate(c, src, dst)
     return F.regexp_replace(c, r"[^\x00-\x7F]", "")
 

@@ -31,10 +31,15 @@ _LO = "__rank_lo"
 _HI = "__rank_hi"
 
 
-def value_counts_by(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Rows per (keys, value) for non-NULL values: columns keys, value, __cnt."""
+def value_counts_by(df: DataFrame, keys: Sequence[str], value: str,
+                    weight: str | None = None) -> DataFrame:
+    """Rows per (keys, value) for non-NULL values: columns keys, value, __cnt.
+
+    With ``weight`` each row counts as that many rows (for pre-aggregated input).
+    """
+    w = F.sum(weight) if weight else F.count(F.lit(1))
     return (df.where(F.col(value).isNotNull())
-            .groupBy(*keys, value).agg(F.count(F.lit(1)).alias(_CNT)))
+            .groupBy(*keys, value).agg(w.cast("bigint").alias(_CNT)))
 
 
 def ranked_values(counts: DataFrame, keys: Sequence[str], value: str,
@@ -75,7 +80,7 @@ def _value_at(rank_col, value: str):
 
 def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                       probs: dict[str, float], buckets: int = 32,
-                      counts: DataFrame | None = None) -> DataFrame:
+                      counts: DataFrame | None = None, weight: str | None = None) -> DataFrame:
     """Exact linear-interpolation quantiles per group.
 
     The quantile at ``p`` is the value at 0-based position ``(n - 1) * p`` of
@@ -85,7 +90,7 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     double column per entry of ``probs``.
     """
     keys = list(keys)
-    counts = counts if counts is not None else value_counts_by(df, keys, value)
+    counts = counts if counts is not None else value_counts_by(df, keys, value, weight)
     r = ranked_values(counts, keys, value, buckets)
     aggs = [F.max(_N).alias("n")]
     for name, p in probs.items():
@@ -102,19 +107,19 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def grouped_median(df: DataFrame, keys: Sequence[str], value: str,
-                   name: str = "median", buckets: int = 32) -> DataFrame:
+                   name: str = "median", buckets: int = 32, weight: str | None = None) -> DataFrame:
     """Exact median per group (mean of the middle two for even counts)."""
-    return grouped_quantiles(df, keys, value, {name: 0.5}, buckets).drop("n")
+    return grouped_quantiles(df, keys, value, {name: 0.5}, buckets, weight=weight).drop("n")
 
 
 def grouped_mode(df: DataFrame, keys: Sequence[str], value: str,
-                 name: str | None = None) -> DataFrame:
+                 name: str | None = None, weight: str | None = None) -> DataFrame:
     """Most frequent non-NULL value per group, ties to the smallest value.
 
     Counting is map-side combined per (group, value); the arg-max is an
     ordinary partial aggregation, so hot groups stay cheap.
     """
     keys = list(keys)
-    counts = value_counts_by(df, keys, value)
+    counts = value_counts_by(df, keys, value, weight)
     best = F.min_by(F.col(value), F.struct(-F.col(_CNT), F.col(value)))
     return counts.groupBy(*keys).agg(best.alias(name or value))
