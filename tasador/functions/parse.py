@@ -79,16 +79,14 @@ def parse_day_first_date(col) -> Column:
 def title_case(col) -> Column:
     """Trim, then capitalise the first letter of every run of letters.
 
-    ``'mercedes-benz'`` gives ``'Mercedes-Benz'`` and ``'4x4'`` gives ``'4X4'``,
-    unlike ``initcap``, which only looks at spaces.
+    ``'mercedes-benz'`` gives ``'Mercedes-Benz'`` and ``'4x4'`` gives ``'4X4'``.
+    ``initcap`` only starts words after a space, so a space is inserted after
+    every non-letter, ``initcap`` runs, and each inserted space (always the
+    character right after its non-letter) is removed again.  All three steps
+    are code-generated expressions.
     """
-    runs = F.regexp_extract_all(unicode_trim(col), F.lit(r"(?U)\p{L}+|\P{L}+"), 0)
-    cased = F.transform(
-        runs,
-        lambda r: F.when(r.rlike(r"^\p{L}"),
-                         F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-        .otherwise(r))
-    return F.array_join(cased, "")
+    spaced = F.regexp_replace(unicode_trim(col), r"(\P{L})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
 
 
 def round_half_even(col) -> Column:

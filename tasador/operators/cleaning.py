@@ -169,8 +169,19 @@ def lump_rare(df: DataFrame, col: str, min_count: int = 30, label: str = "Otra")
 
 
 def clean_listings(full_raw: DataFrame, min_brand_count: int = 30) -> DataFrame:
-    """Typed advert rows from the full raw table (see the module docstring)."""
-    p = prepared_for_filters(full_raw)
+    """Typed advert rows from the full raw table.
+
+    In order: drop ``error``; parse price, mileage, year and dates; title-case
+    brand, model and municipality; fill company and description; vehicle
+    age; fill mileage by (brand, year) median then overall median; drop
+    rows failing the funnel rules; recode gearbox and region; lump brands
+    with fewer than ``min_brand_count`` rows into 'Otra'.
+    """
+    return clean_from_prepared(prepared_for_filters(full_raw), min_brand_count)
+
+
+def clean_from_prepared(p: DataFrame, min_brand_count: int = 30) -> DataFrame:
+    """The filtering and recoding half of :func:`clean_listings`."""
     kept = p.where(funnel_rule() == 5).withColumn(
         "kilometraje", round_half_even("kilometraje"))
     kept = kept.withColumn("transmision", recode("transmision", GEARBOX_RECODE)) \

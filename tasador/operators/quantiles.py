@@ -1,8 +1,17 @@
 """Exact grouped quantiles, medians and modes that survive skewed groups.
 
-Spark's ``percentile``/``median`` aggregates merge a whole group's values in
-one task.  When one key holds a third of all rows that task becomes the job.
-Here the work is done on value counts instead:
+Two exact strategies:
+
+``aggregate`` (default) uses Spark's ``percentile`` aggregate: map-side
+partial aggregation keeps one (value -> count) map per group and task, so a
+hot group never ships its rows, only its distinct values; the final merge
+holds one group's distinct values.  For the columns these jobs summarise
+(whole-peso prices, kilometres, years, catalog specs) the distinct values per
+group are bounded by the value domain, not by the row count, so this is the
+fast path at any scale.
+
+``ranked`` never holds a group's values in memory, for continuous values
+whose distinct count grows with the data:
 
 1. count rows per ``(group, value)``, combined map-side, so repeated values
    cost nothing;
@@ -80,7 +89,8 @@ def _value_at(rank_col, value: str):
 
 def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                       probs: dict[str, float], buckets: int = 32,
-                      counts: DataFrame | None = None, weight: str | None = None) -> DataFrame:
+                      counts: DataFrame | None = None, weight: str | None = None,
+                      strategy: str = "aggregate") -> DataFrame:
     """Exact linear-interpolation quantiles per group.
 
     The quantile at ``p`` is the value at 0-based position ``(n - 1) * p`` of
@@ -90,6 +100,13 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     double column per entry of ``probs``.
     """
     keys = list(keys)
+    if strategy == "aggregate":
+        v = df.where(F.col(value).isNotNull())
+        freq = F.col(weight) if weight else F.lit(1)
+        n = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
+        aggs = [n.alias("n")] + [F.percentile(F.col(value), float(p), freq).alias(name)
+                                 for name, p in probs.items()]
+        return v.groupBy(*keys).agg(*aggs)
     counts = counts if counts is not None else value_counts_by(df, keys, value, weight)
     r = ranked_values(counts, keys, value, buckets)
     aggs = [F.max(_N).alias("n")]
@@ -107,9 +124,11 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def grouped_median(df: DataFrame, keys: Sequence[str], value: str,
-                   name: str = "median", buckets: int = 32, weight: str | None = None) -> DataFrame:
+                   name: str = "median", buckets: int = 32, weight: str | None = None,
+                   strategy: str = "aggregate") -> DataFrame:
     """Exact median per group (mean of the middle two for even counts)."""
-    return grouped_quantiles(df, keys, value, {name: 0.5}, buckets, weight=weight).drop("n")
+    return grouped_quantiles(df, keys, value, {name: 0.5}, buckets, weight=weight,
+                             strategy=strategy).drop("n")
 
 
 def grouped_mode(df: DataFrame, keys: Sequence[str], value: str,

@@ -48,19 +48,17 @@ def filter_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_listings(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """Clean the whole history into typed advert rows and write the clean layer.
 
-    The joined raw layer is written first (cutting the lineage, as the daily
-    job does), the per-filter removal counts are logged, and the clean layer is
-    written as a new snapshot.
+    The table just before the filters (parsed, normalised, mileage filled) is
+    stored once; the per-filter removal counts are computed and logged from
+    it, and the clean layer is derived from it and written as a new snapshot.
     """
     full = _full_raw(spark, data_dir)
-    if write:
-        full = write_snapshot(spark, full, "full_raw")
-        prepared = C.prepared_for_filters(full)
-        funnel = C.filter_funnel(prepared).collect()  # five rows
-        log.info("clean_listings funnel: %s",
-                 {r["rule"]: r["n_removed"] for r in funnel})
-    clean = C.clean_listings(full)
-    return write_snapshot(spark, clean, "clean_layer") if write else clean
+    if not write:
+        return C.clean_listings(full)
+    prepared = write_snapshot(spark, C.prepared_for_filters(full), "prepared")
+    funnel = C.filter_funnel(prepared).collect()  # five rows
+    log.info("clean_listings funnel: %s", {r["rule"]: r["n_removed"] for r in funnel})
+    return write_snapshot(spark, C.clean_from_prepared(prepared), "clean_layer")
 
 
 def impute_mileage(spark: SparkSession, data_dir: str) -> DataFrame:

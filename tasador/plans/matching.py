@@ -22,9 +22,8 @@ MIN_YEAR = 2005
 
 def clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean advert layer, built from the raw tables and stored as a snapshot."""
-    listing = C.first_seen_listings(read_table(spark, data_dir, "listing_raw"))
-    full = C.join_listing_detail(listing, read_table(spark, data_dir, "detail_raw"))
-    return write_snapshot(spark, C.clean_listings(full), "clean_layer")
+    from tasador.plans.ingest import clean_listings
+    return clean_listings(spark, data_dir)
 
 
 def catalog_with_keys(catalog: DataFrame, words: list[str]) -> DataFrame:

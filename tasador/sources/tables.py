@@ -19,10 +19,28 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-partitioned scan over the session's task slots.
+
+    A table stored as one file with one row group scans as a single task,
+    so everything up to the first shuffle would run on one core.  When a
+    scan has fewer partitions than the default parallelism it is
+    repartitioned round-robin; large inputs (many splits) are left as they
+    are, so this costs nothing at scale.
+    """
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            return df.repartition(slots)
+    except Exception:  # no SparkContext (Spark Connect): keep the scan as it is
+        pass
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one of the advert tables (``<base_dir>/<name>.parquet``)."""
     schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(base_dir, name))
+    return spread(spark.read.schema(schema).parquet(table_path(base_dir, name)))
 
 
 def scan_or_empty(spark: SparkSession, path: str, schema: T.StructType,
