@@ -93,3 +93,68 @@ def keyword_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warranty, single-owner, papers-up-to-date and mint-condition flags per advert."""
     a = read_table(spark, data_dir, "autos")
     return a.select("id", *_keyword_cols("descripcion"))
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what some
+# of the jobs above return; the tests compare each job with its statement.
+
+_FLAG_A = "CASE WHEN lower(trim(tipo_vendedor)) = 'particular' THEN 0 ELSE 1 END"
+
+DEALER_FLAG_RULES_SQL = """
+SELECT DISTINCT id, tipo_vendedor,
+  CAST(CASE WHEN lower(trim(tipo_vendedor)) = 'particular' THEN 0 ELSE 1 END AS INTEGER) AS es_automotora_a,
+  CAST(CASE WHEN tipo_vendedor IS NULL OR lower(trim(tipo_vendedor)) = 'particular' THEN 0 ELSE 1 END AS INTEGER) AS es_automotora_b,
+  CAST(CASE WHEN lower(trim(tipo_vendedor)) = 'profesional' THEN 1 ELSE 0 END AS INTEGER) AS es_automotora_c
+FROM detail_raw
+"""
+
+TREATMENT_BALANCE_SQL = f"""
+SELECT count(*) AS n, count(*) FILTER (d = 1) AS n_treated, count(*) FILTER (d = 0) AS n_control,
+       count(*) FILTER (d = 1) / count(*) AS share_treated, count(*) FILTER (d = 0) / count(*) AS share_control,
+       (count(*) FILTER (d = 1) / count(*) < 0.05 OR count(*) FILTER (d = 1) / count(*) > 0.95) AS extreme
+FROM (SELECT {_FLAG_A} AS d FROM autos)
+"""
+
+RAW_PRICE_GAP_SQL = f"""
+WITH m AS (SELECT avg(ln(precio_clp)) FILTER (d = 1) AS mean_log_treated,
+                  avg(ln(precio_clp)) FILTER (d = 0) AS mean_log_control
+           FROM (SELECT {_FLAG_A} AS d, precio_clp FROM autos WHERE precio_clp > 0))
+SELECT mean_log_treated, mean_log_control, mean_log_treated - mean_log_control AS diff,
+       100 * (exp(mean_log_treated - mean_log_control) - 1) AS pct FROM m
+"""
+
+POSITIVITY_BY_YEAR_CUTOFF_SQL = f"""
+WITH s AS (SELECT CASE WHEN anio < 2005 THEN 'before' ELSE 'from' END AS side, count(*) AS n,
+                  avg({_FLAG_A}) AS treated_share
+           FROM autos WHERE anio IS NOT NULL GROUP BY 1)
+SELECT side, n, n / sum(n) OVER () AS share_of_rows, treated_share,
+       CASE WHEN max(CASE WHEN side = 'before' THEN treated_share END) OVER () < 0.05
+            THEN 'exclude_before' ELSE 'keep' END AS verdict
+FROM s
+"""
+
+ADJUSTED_PRICE_GAP_SQL = f"""
+WITH u AS (SELECT marca, modelo, anio, combustible, transmision, region, floor(kilometraje / 25000) AS km_band,
+                  {_FLAG_A} AS d, ln(precio_clp) AS y
+           FROM autos WHERE precio_clp > 0 AND marca IS NOT NULL AND modelo IS NOT NULL AND anio IS NOT NULL
+             AND combustible IS NOT NULL AND transmision IS NOT NULL AND region IS NOT NULL AND kilometraje IS NOT NULL),
+s AS (SELECT count(*) AS n_s, count(*) FILTER (d = 1) AS n1, count(*) FILTER (d = 0) AS n0,
+             avg(y) FILTER (d = 1) - avg(y) FILTER (d = 0) AS gap FROM u
+      GROUP BY marca, modelo, anio, combustible, transmision, region, km_band)
+SELECT CAST(sum(n_s) AS BIGINT) AS n_usable, count(*) AS n_strata, count(*) FILTER (n1 > 0 AND n0 > 0) AS n_balanced,
+       coalesce(sum(n_s) FILTER (n1 > 0 AND n0 > 0), 0) / sum(n_s) AS coverage,
+       sum(n_s * gap) FILTER (n1 > 0 AND n0 > 0) / sum(n_s) FILTER (n1 > 0 AND n0 > 0) AS adjusted_gap,
+       100 * (exp(sum(n_s * gap) FILTER (n1 > 0 AND n0 > 0) / sum(n_s) FILTER (n1 > 0 AND n0 > 0)) - 1) AS adjusted_pct
+FROM s
+"""
+
+KEYWORD_FLAGS_SQL = """
+SELECT id,
+  CAST(contains(d, 'garant') OR contains(d, 'certificad') AS INTEGER) AS tiene_garantia,
+  CAST(contains(d, 'unico dueño') OR contains(d, 'unico dueno') OR contains(d, 'primer dueño')
+       OR contains(d, 'primer dueno') AS INTEGER) AS unico_dueno,
+  CAST(contains(d, 'al día') OR contains(d, 'al dia') AS INTEGER) AS al_dia,
+  CAST(contains(d, 'impecable') OR contains(d, 'como nuevo') OR contains(d, 'sin rayones')
+       OR contains(d, 'sin choque') AS INTEGER) AS flag_impecable
+FROM (SELECT id, lower(coalesce(descripcion, '')) AS d FROM autos)
+"""

@@ -108,3 +108,54 @@ def listing_detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(in_d & ~in_l).alias("n_detail_only"),
         F.count_if(in_l & in_d & F.col("all_error")).alias("n_error_only"),
         F.count_if(F.col("n_rows") > 1).alias("n_repeated_detail"))
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what some
+# of the jobs above return; the tests compare each job with its statement.
+
+RARE_BRANDS_SQL = """
+WITH c AS (SELECT marca, count(*) AS n FROM autos WHERE marca IS NOT NULL GROUP BY marca HAVING count(*) < 30)
+SELECT marca, n, (SELECT count(*) FROM c) AS n_rare_brands FROM c
+"""
+
+LUMP_RARE_BRANDS_SQL = """
+SELECT id, CASE WHEN count(*) OVER (PARTITION BY marca) < 30 AND marca IS NOT NULL THEN 'Otra' ELSE marca END AS marca
+FROM autos
+"""
+
+PENDING_DETAIL_IDS_SQL = """
+SELECT DISTINCT id FROM listing_raw WHERE id NOT IN (SELECT id FROM detail_raw)
+"""
+
+LISTING_DETAIL_COVERAGE_SQL = """
+WITH l AS (SELECT DISTINCT id FROM listing_raw),
+d AS (SELECT id, count(*) AS n, bool_and(error IS NOT NULL) AS all_err FROM detail_raw GROUP BY id)
+SELECT (SELECT count(*) FROM l) AS n_listing_ids, (SELECT count(*) FROM d) AS n_detail_ids,
+       (SELECT count(*) FROM l JOIN d USING (id)) AS n_shared,
+       (SELECT count(*) FROM l ANTI JOIN d USING (id)) AS n_listing_only,
+       (SELECT count(*) FROM d ANTI JOIN l USING (id)) AS n_detail_only,
+       (SELECT count(*) FROM l JOIN d USING (id) WHERE all_err) AS n_error_only,
+       (SELECT count(*) FROM d WHERE n > 1) AS n_repeated_detail
+"""
+
+FIRST_SEEN_LISTINGS_SQL = """
+SELECT id, titulo, precio_clp, anio, combustible, transmision, kilometraje, vendedor, region, destacado, url,
+       fecha_scraping
+FROM listing_raw
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch, shard,
+  CASE region WHEN 'region-central' THEN 1 WHEN 'puerto-alto' THEN 2 WHEN 'bahia-sur' THEN 3
+              WHEN 'desierto-norte' THEN 4 WHEN 'los-canales' THEN 5 ELSE 6 END, region, page, slot) = 1
+"""
+
+IMPUTE_MILEAGE_SQL = """
+WITH g AS (SELECT marca, anio, median(kilometraje) AS gmed FROM autos
+           WHERE marca IS NOT NULL AND anio IS NOT NULL GROUP BY ALL),
+a AS (SELECT a.id, a.marca, a.anio, a.kilometraje,
+             coalesce(a.kilometraje, CASE WHEN a.marca IS NOT NULL AND a.anio IS NOT NULL THEN g.gmed END) AS k1
+      FROM autos a LEFT JOIN g ON a.marca = g.marca AND a.anio = g.anio),
+overall AS (SELECT median(k1) AS m FROM a WHERE marca IS NOT NULL AND anio IS NOT NULL)
+SELECT id, CAST(round_even(coalesce(k1, (SELECT m FROM overall)), 0) AS BIGINT) AS kilometraje,
+       CASE WHEN kilometraje IS NOT NULL THEN 'observed' WHEN k1 IS NOT NULL THEN 'group'
+            WHEN (SELECT m FROM overall) IS NOT NULL THEN 'global' ELSE 'none' END AS fill
+FROM a
+"""

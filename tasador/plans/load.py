@@ -56,3 +56,27 @@ def merge_autos_partial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged adverts merged updating only price, mileage and featured flag of known ids."""
     return load_autos(spark, _target(spark, data_dir), read_table(spark, data_dir, "autos_staging"),
                       "partial")
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# loads return; the tests compare each job with its statement.
+
+_AUTOS_COLS = ", ".join(schemas.AUTOS_COLUMNS)
+
+UPSERT_AUTOS_SQL = f"""
+WITH src AS (SELECT {_AUTOS_COLS} FROM autos_staging
+             QUALIFY row_number() OVER (PARTITION BY id ORDER BY load_seq DESC) = 1)
+SELECT {_AUTOS_COLS} FROM autos WHERE id NOT IN (SELECT id FROM src)
+UNION ALL SELECT * FROM src
+"""
+
+MERGE_AUTOS_PARTIAL_SQL = f"""
+WITH src AS (SELECT {_AUTOS_COLS} FROM autos_staging
+             QUALIFY row_number() OVER (PARTITION BY id ORDER BY load_seq DESC) = 1)
+SELECT {_AUTOS_COLS} FROM autos WHERE id NOT IN (SELECT id FROM src)
+UNION ALL
+SELECT t.* REPLACE (s.precio_clp AS precio_clp, s.kilometraje AS kilometraje, s.destacado AS destacado)
+FROM autos t JOIN src s USING (id)
+UNION ALL
+SELECT * FROM src WHERE id NOT IN (SELECT id FROM autos)
+"""

@@ -186,3 +186,107 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 30, seed: int = 42)
     """
     a = read_table(spark, data_dir, "autos").select("id").distinct()
     return a.orderBy(F.xxhash64(F.lit(seed), F.col("id")), F.col("id")).limit(n)
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what some
+# of the jobs above return; the tests compare each job with its statement.
+
+TOP_VALUES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, marca) AS INTEGER) AS rank, marca, n
+FROM (SELECT marca, count(*) AS n FROM autos WHERE marca IS NOT NULL GROUP BY marca)
+QUALIFY rank <= 5
+"""
+
+VALUE_COUNTS_SQL = """
+WITH l AS (
+  UNPIVOT (SELECT region, combustible, transmision, tipo_vendedor, marca FROM autos)
+  ON region, combustible, transmision, tipo_vendedor, marca INTO NAME column_name VALUE value),
+c AS (SELECT column_name, value, count(*) AS n FROM l WHERE value IS NOT NULL GROUP BY ALL)
+SELECT column_name, value, n, n / sum(n) OVER (PARTITION BY column_name) AS share FROM c
+"""
+
+CATALOG_GROUP_SIZES_SQL = """
+SELECT marca, modelo, anio, count(*) AS n FROM vehicle_catalog
+WHERE marca IS NOT NULL AND modelo IS NOT NULL AND anio IS NOT NULL GROUP BY ALL
+"""
+
+DUPLICATE_CATALOG_ROWS_SQL = """
+SELECT count(*) AS n_rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM vehicle_catalog)) AS n_distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM vehicle_catalog)) AS n_duplicates
+FROM vehicle_catalog
+"""
+
+BRAND_TREATMENT_CROSSTAB_SQL = """
+WITH f AS (SELECT marca, CASE WHEN lower(trim(tipo_vendedor)) = 'particular' THEN 0 ELSE 1 END AS d
+           FROM autos WHERE marca IS NOT NULL),
+g AS (SELECT marca, count(*) FILTER (d = 0) AS n_private, count(*) FILTER (d = 1) AS n_dealer,
+             count(*) AS total FROM f GROUP BY marca)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, marca) AS INTEGER) AS rank, marca, n_private, n_dealer, total
+FROM g QUALIFY rank <= 15
+"""
+
+TOP_ROWS_SQL = """
+SELECT * FROM (
+  SELECT 'dearest' AS list_name, CAST(row_number() OVER (ORDER BY precio_clp DESC, id) AS INTEGER) AS rank,
+         id, precio_clp AS value FROM autos WHERE precio_clp > 50000000 QUALIFY rank <= 10)
+UNION ALL SELECT * FROM (
+  SELECT 'highest_mileage', CAST(row_number() OVER (ORDER BY kilometraje DESC, id) AS INTEGER) AS rank,
+         id, kilometraje FROM autos WHERE kilometraje IS NOT NULL QUALIFY rank <= 10)
+UNION ALL SELECT * FROM (
+  SELECT 'oldest', CAST(row_number() OVER (ORDER BY anio, id) AS INTEGER) AS rank,
+         id, anio FROM autos WHERE anio IS NOT NULL QUALIFY rank <= 10)
+"""
+
+DESCRIBE_PRICE_BY_SELLER_SQL = """
+SELECT tipo_vendedor, count(*) AS n, avg(precio_clp) AS mean, stddev_samp(precio_clp) AS std,
+       min(precio_clp) AS min, quantile_cont(precio_clp, 0.25) AS q1, quantile_cont(precio_clp, 0.5) AS median,
+       quantile_cont(precio_clp, 0.75) AS q3, max(precio_clp) AS max
+FROM autos WHERE precio_clp IS NOT NULL AND tipo_vendedor IS NOT NULL GROUP BY tipo_vendedor
+"""
+
+_BOX_SQL = """
+WITH q AS (SELECT {g} AS g, count(*) AS n, quantile_cont(precio_clp, 0.25) AS q1,
+                  quantile_cont(precio_clp, 0.5) AS median, quantile_cont(precio_clp, 0.75) AS q3
+           FROM src GROUP BY 1),
+w AS (SELECT q.*, (SELECT min(precio_clp) FROM src s WHERE s.{g} = q.g AND precio_clp >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+             (SELECT max(precio_clp) FROM src s WHERE s.{g} = q.g AND precio_clp <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+      FROM q)
+SELECT g AS {g}, n, q1, median, q3, whisker_low, whisker_high,
+       (SELECT count(*) FROM src s WHERE s.{g} = w.g AND (precio_clp < whisker_low OR precio_clp > whisker_high)) AS n_outliers
+FROM w
+"""
+
+PRICE_BOX_BY_SELLER_SQL = """
+WITH src AS (SELECT CASE WHEN lower(trim(tipo_vendedor)) = 'particular' THEN 0 ELSE 1 END AS es_automotora,
+                    precio_clp FROM autos WHERE precio_clp IS NOT NULL)
+""" + _BOX_SQL.format(g="es_automotora").replace("WITH q AS", ", q AS", 1)
+
+TOP_BRAND_PRICE_REPORT_SQL = """
+WITH base AS (SELECT marca, precio_clp FROM autos WHERE precio_clp IS NOT NULL AND anio >= 2010),
+top AS (SELECT marca FROM base WHERE marca IS NOT NULL GROUP BY marca ORDER BY count(*) DESC, marca LIMIT 5),
+src AS (SELECT * FROM base WHERE marca IN (SELECT marca FROM top))
+""" + _BOX_SQL.format(g="marca").replace("WITH q AS", ", q AS", 1)
+
+PRICE_CONDITION_COUNTS_SQL = """
+WITH t AS (SELECT DISTINCT ON (batch, shard, region, page, slot) * FROM listing_raw),
+p AS (SELECT precio_clp AS raw, vendedor,
+        TRY_CAST(NULLIF(regexp_replace(regexp_replace(regexp_replace(precio_clp, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'),
+              '[\\s\\p{Z}]*-[0-9,.]+%.*$', ''), '[^0-9]', '', 'g'), '') AS BIGINT) AS price,
+        CASE WHEN regexp_matches(regexp_replace(kilometraje, '[''.,\\s\\p{Z}kKmM]', '', 'g'), '^-?[0-9]+$')
+             THEN TRY_CAST(regexp_replace(kilometraje, '[''.,\\s\\p{Z}kKmM]', '', 'g') AS BIGINT) END AS km,
+        CASE WHEN regexp_matches(regexp_replace(anio, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'), '^[+-]?[0-9]+(\\.0*)?$')
+             THEN TRY_CAST(regexp_extract(regexp_replace(anio, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'), '^([+-]?[0-9]+)', 1) AS BIGINT) END AS yr
+      FROM t)
+SELECT name, n FROM (SELECT
+  count(*) FILTER (raw IS NULL OR regexp_replace(raw, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') = '') AS price_missing,
+  count(*) FILTER (lower(regexp_replace(raw, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) = 'consultar') AS price_consultar,
+  count(*) FILTER (price IS NOT NULL) AS price_numeric,
+  count(*) FILTER (km IS NULL) AS km_missing, count(*) FILTER (km < 0) AS km_negative,
+  count(*) FILTER (km > 300000) AS km_over_300k, count(*) FILTER (yr IS NULL) AS year_missing,
+  count(*) FILTER (yr < 2000) AS year_before_2000,
+  count(*) FILTER (vendedor = 'Particular') AS seller_private,
+  count(*) FILTER (vendedor IS NOT NULL AND vendedor <> 'Particular') AS seller_company,
+  count(*) FILTER (vendedor IS NULL) AS seller_missing FROM p)
+UNPIVOT (n FOR name IN (price_missing, price_consultar, price_numeric, km_missing, km_negative,
+  km_over_300k, year_missing, year_before_2000, seller_private, seller_company, seller_missing))
+"""
