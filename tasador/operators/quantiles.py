@@ -34,6 +34,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _N = "__n"
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` treating NULL as a value (a NULL group is still a group)."""
+    if not keys:
+        return left.crossJoin(right)
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 _CNT = "__cnt"
 _BKT = "__bucket"
 _LO = "__rank_lo"
@@ -62,7 +75,7 @@ def ranked_values(counts: DataFrame, keys: Sequence[str], value: str,
         probs = [i / buckets for i in range(1, buckets)]
         splits = counts.groupBy(*keys).agg(
             F.percentile_approx(value, probs, 1000).alias("__splits"))
-        c = counts.join(splits, keys, "left") if keys else counts.crossJoin(splits)
+        c = _join_null_safe(counts, splits, keys, "left")
         c = c.withColumn(_BKT, F.size(F.filter("__splits", lambda s: s < F.col(value)))).drop("__splits")
     else:
         c = counts.withColumn(_BKT, F.lit(0))
@@ -74,7 +87,7 @@ def ranked_values(counts: DataFrame, keys: Sequence[str], value: str,
         (F.sum("__btot").over(wk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("__btot")).alias("__boff"),
         F.sum("__btot").over(wall).alias(_N))
-    c = c.join(offsets, keys + [_BKT], "inner")
+    c = _join_null_safe(c, offsets, keys + [_BKT], "inner")
     wl = (Window.partitionBy(*keys, _BKT).orderBy(value)
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     hi = F.col("__boff") + F.sum(_CNT).over(wl)
