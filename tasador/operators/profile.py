@@ -65,16 +65,17 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact rows and NULLs, HyperLogLog++ distinct count of non-NULL values."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in df.columns:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__null"),
-                 F.approx_count_distinct(F.col(c), rsd).alias(f"{c}__ad")]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__null").alias("n_null"),
-                     F.col(f"{c}__ad").alias("approx_distinct")) for c in df.columns]
-    return wide.select(F.col("__rows").alias("n_rows"), F.inline(F.array(*rows))) \
-        .select("column_name", "n_rows", "n_null", "approx_distinct")
+    """Per column: exact rows and NULLs, HyperLogLog++ distinct count of non-NULL values.
+
+    The table is unpivoted to (column, value as text) so each column gets one
+    sketch in a grouped aggregation (partial sketches merge map-side), instead
+    of one wide aggregate holding a sketch per column in every task.
+    """
+    lf = long_form(df, df.columns)
+    return lf.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("value").isNull()).alias("n_null"),
+        F.approx_count_distinct("value", rsd).alias("approx_distinct"))
 
 
 def named_counts(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
