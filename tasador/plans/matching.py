@@ -22,8 +22,9 @@ MIN_YEAR = 2005
 
 def clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean advert layer, built from the raw tables and stored as a snapshot."""
-    from tasador.plans.ingest import clean_listings
-    return clean_listings(spark, data_dir)
+    listing = C.first_seen_listings(read_table(spark, data_dir, "listing_raw"))
+    full = C.join_listing_detail(listing, read_table(spark, data_dir, "detail_raw"))
+    return write_snapshot(spark, C.clean_listings(full), "clean_layer")
 
 
 def catalog_with_keys(catalog: DataFrame, words: list[str]) -> DataFrame:
@@ -251,5 +252,4 @@ def build_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     misses before imputation, collapsed catalog specs, spec imputation
     cascade and description flags.
     """
-    t = model_table(spark, data_dir).select(*MODEL_COLUMNS)
-    return write_snapshot(spark, t, "model_table")
+    return write_snapshot(spark, model_table(spark, data_dir).select(*MODEL_COLUMNS), "model_table")

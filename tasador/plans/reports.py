@@ -56,9 +56,9 @@ def check_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row describing the analysis table: size, matching, treatment, flags, NULLs."""
-    t = MT.build_model_table(spark, data_dir)
-    rescued = write_snapshot(spark, MT.model_table(spark, data_dir).select("rescued"), "rescued")
-    r = rescued.agg(F.sum("rescued").alias("n_rescued"))
+    t = write_snapshot(spark, MT.model_table(spark, data_dir).select(*MT.MODEL_COLUMNS, "rescued"),
+                       "model_table")
+    r = t.agg(F.sum("rescued").alias("n_rescued"))
     spec_nulls = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in CAT.SPEC_OUTPUTS]
     s = t.agg(F.count(F.lit(1)).alias("n_obs"),
               F.avg("match_confirmado").alias("match_rate"),
