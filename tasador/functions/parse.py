@@ -85,7 +85,13 @@ def title_case(col) -> Column:
     character right after its non-letter) is removed again.  All three steps
     are code-generated expressions.
     """
-    spaced = F.regexp_replace(unicode_trim(col), r"(\P{L})", "$1 ")
+    return capitalize_letter_runs(unicode_trim(col))
+
+
+def capitalize_letter_runs(col) -> Column:
+    """Upper-case the first letter of each run of letters, lower-case the rest (no trim)."""
+    c = F.col(col) if isinstance(col, str) else col
+    spaced = F.regexp_replace(c, r"(\P{L})", "$1 ")
     return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
 
 

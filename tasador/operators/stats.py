@@ -17,42 +17,45 @@ from tasador.operators.quantiles import grouped_quantiles, value_counts_by
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def box_stats(df: DataFrame, keys: Sequence[str], value: str, buckets: int = 16) -> DataFrame:
+def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Box-plot figures per group: n, quartiles, whiskers at 1.5 IQR, outlier count.
 
     Quartiles interpolate linearly at position (n - 1) * p.  ``whisker_low``
     is the smallest value >= q1 - 1.5 IQR, ``whisker_high`` the largest
-    value <= q3 + 1.5 IQR; outliers are rows outside the whiskers.
+    value <= q3 + 1.5 IQR.  A value lies outside the whiskers exactly when it
+    lies outside those fences, so outliers are counted against the fences.
+
+    Plan: value counts per (group, value) once; weighted quartiles from the
+    counts; one join of counts to quartiles and one aggregation.  The input
+    is read once.
     """
     keys = list(keys)
     counts = value_counts_by(df, keys, value)
-    q = grouped_quantiles(df, keys, value, QUARTILES, buckets, counts=counts)
+    q = grouped_quantiles(counts, keys, value, QUARTILES, weight="__cnt")
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("__lo", F.col("q1") - 1.5 * iqr).withColumn("__hi", F.col("q3") + 1.5 * iqr)
     v = F.col(value)
-    j = counts.join(q, keys, "inner") if keys else counts.crossJoin(F.broadcast(q))
-    w = j.groupBy(*keys).agg(
+    j = counts.join(q, keys, "inner") if keys else counts.crossJoin(F.broadcast(q))  # one row
+    out = j.groupBy(*keys).agg(
+        F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
         F.min(F.when(v >= F.col("__lo"), v)).alias("whisker_low"),
-        F.max(F.when(v <= F.col("__hi"), v)).alias("whisker_high"))
-    out = q.join(w, keys, "inner") if keys else q.crossJoin(w)
-    j2 = counts.join(out.select(*keys, "whisker_low", "whisker_high"), keys, "inner") if keys \
-        else counts.crossJoin(F.broadcast(out.select("whisker_low", "whisker_high")))
-    outl = j2.groupBy(*keys).agg(F.sum(F.when((v < F.col("whisker_low")) | (v > F.col("whisker_high")),
-                                              F.col("__cnt")).otherwise(0)).alias("n_outliers"))
-    res = out.join(outl, keys, "inner") if keys else out.crossJoin(outl)
-    return res.select(*keys, F.col("n").cast("bigint"), "q1", "median", "q3",
+        F.max(F.when(v <= F.col("__hi"), v)).alias("whisker_high"),
+        F.sum(F.when((v < F.col("__lo")) | (v > F.col("__hi")), F.col("__cnt")).otherwise(0))
+        .alias("n_outliers"))
+    return out.select(*keys, F.col("n").cast("bigint"), "q1", "median", "q3",
                       "whisker_low", "whisker_high", F.col("n_outliers").cast("bigint"))
 
 
-def describe(df: DataFrame, keys: Sequence[str], value: str, buckets: int = 16) -> DataFrame:
-    """Count, mean, sample std, min, quartiles and max per group."""
+def describe(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Count, mean, sample std, min, quartiles and max per group, in one aggregation."""
     keys = list(keys)
-    moments = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.count(value).alias("n"), F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"), F.min(value).alias("min"), F.max(value).alias("max"))
-    q = grouped_quantiles(df, keys, value, QUARTILES, buckets).drop("n")
-    j = moments.join(q, keys, "inner") if keys else moments.crossJoin(q)
-    return j.select(*keys, "n", "mean", "std", "min", "q1", "median", "q3", "max")
+    x = df.where(F.col(value).isNotNull())
+    return x.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("std"), F.min(value).alias("min"),
+        *[F.percentile(F.col(value), p).alias(name) for name, p in QUARTILES.items()],
+        F.max(value).alias("max")).select(*keys, "n", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
 def histogram(df: DataFrame, keys: Sequence[str], x: str, bins: int = 40) -> DataFrame:
