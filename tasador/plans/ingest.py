@@ -159,3 +159,17 @@ SELECT id, CAST(round_even(coalesce(k1, (SELECT m FROM overall)), 0) AS BIGINT)
             WHEN (SELECT m FROM overall) IS NOT NULL THEN 'global' ELSE 'none' END AS fill
 FROM a
 """
+
+PARSE_LISTING_VALUES_SQL = """
+WITH t AS (SELECT DISTINCT ON (batch, shard, region, page, slot) * FROM listing_raw),
+k AS (SELECT *, regexp_replace(kilometraje, '[''.,\\s\\p{Z}kKmM]', '', 'g') AS km,
+             regexp_replace(anio, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS yr FROM t)
+SELECT batch, shard, region, page, slot, id,
+  TRY_CAST(NULLIF(regexp_replace(regexp_replace(regexp_replace(precio_clp, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'),
+    '(?s)[\\s\\p{Z}]*-[0-9,.]+%.*$', ''), '[^0-9]', '', 'g'), '') AS BIGINT) AS precio_clp,
+  CASE WHEN regexp_full_match(km, '-?[0-9]+') THEN TRY_CAST(km AS BIGINT) END AS kilometraje,
+  CASE WHEN regexp_full_match(yr, '[+-]?[0-9]+(\\.0*)?') THEN TRY_CAST(regexp_extract(yr, '^([+-]?[0-9]+)', 1) AS BIGINT) END AS anio,
+  CASE WHEN regexp_full_match(fecha_scraping, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(fecha_scraping AS DATE) END
+    AS fecha_scraping
+FROM k
+"""

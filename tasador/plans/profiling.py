@@ -81,7 +81,7 @@ def price_format_audit(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     lo, hi = PRICE_RANGE
     classes = F.filter(F.array(
         F.lit("all"),
-        F.when(~F.col("precio_clp").rlike(r"^\$[0-9.]+$"), F.lit("nonstandard")),
+        F.when(~F.col("precio_clp").rlike(r"^\$[0-9.]+\z"), F.lit("nonstandard")),
         F.when(F.col("precio_clp").contains("%"), F.lit("discount")),
         F.when(p.isNull(), F.lit("unparsed")),
         F.when((p < lo) | (p > hi), F.lit("out_of_range"))), lambda c: c.isNotNull())
@@ -290,3 +290,20 @@ SELECT name, n FROM (SELECT
 UNPIVOT (n FOR name IN (price_missing, price_consultar, price_numeric, km_missing, km_negative,
   km_over_300k, year_missing, year_before_2000, seller_private, seller_company, seller_missing))
 """
+
+_PRICE_SQL = """TRY_CAST(NULLIF(regexp_replace(regexp_replace(regexp_replace(precio_clp,
+  '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'), '(?s)[\\s\\p{Z}]*-[0-9,.]+%.*$', ''), '[^0-9]', '', 'g'), '') AS BIGINT)"""
+
+PRICE_FORMAT_AUDIT_SQL = f"""
+WITH r AS (SELECT precio_clp AS raw, {_PRICE_SQL} AS p FROM listing_raw WHERE precio_clp IS NOT NULL),
+c AS (SELECT 'all' AS class, raw FROM r
+      UNION ALL SELECT 'nonstandard', raw FROM r WHERE NOT regexp_full_match(raw, '\\$[0-9.]+')
+      UNION ALL SELECT 'discount', raw FROM r WHERE contains(raw, '%')
+      UNION ALL SELECT 'unparsed', raw FROM r WHERE p IS NULL
+      UNION ALL SELECT 'out_of_range', raw FROM r WHERE p < 1000000 OR p > 250000000),
+g AS (SELECT class, raw, count(*) AS n FROM c GROUP BY ALL)
+SELECT class, 0 AS rank, CAST(NULL AS VARCHAR) AS raw_value, CAST(sum(n) AS BIGINT) AS n FROM g GROUP BY class
+UNION ALL
+SELECT class, CAST(row_number() OVER (PARTITION BY class ORDER BY n DESC, raw) AS INTEGER) AS rank, raw, n
+FROM g QUALIFY rank <= 10
+"""
