@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tasador import schemas
 from tasador.operators import cleaning as C
+from tasador.operators.dedup import first_by_order
 from tasador.operators.extract import detail_fields, parsed_pages
 from tasador.operators.feed import known_run_cutoff
 from tasador.plans.extract import listing_tiles
@@ -41,7 +42,6 @@ def daily_refresh(spark: SparkSession, data_dir: str, run: int = 15, max_pages:
     pending = history.select("id").distinct().join(detail_raw.select("id"), "id", "left_anti")
     pages = read_table(spark, data_dir, "landed_pages").where(F.col("kind") == "detail") \
         .join(pending, "id", "left_semi")
-    from tasador.operators.dedup import first_by_order
     earliest = first_by_order(pages, ["id"], [F.col("fetched_at"), F.col("url")],
                               [c for c in pages.columns if c != "id"])
     new_details = detail_fields(parsed_pages(earliest)).select(*schemas.DETAIL_COLUMNS)
@@ -53,6 +53,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, run: int = 15, max_pages:
     clean = write_snapshot(spark, C.clean_listings(full), "refresh_clean")
 
     # 6. merge the cleaned rows into the stored table (price, mileage, featured flag)
-    staged = clean.withColumn("load_seq", F.lit(0).cast("long"))
-    staged = staged.dropDuplicates(["id"])  # an advert with two detail rows loads once
+    # an advert with two different detail rows loads once: the smallest row, deterministically
+    cols = [c for c in schemas.AUTOS_COLUMNS if c != "id"]
+    staged = first_by_order(clean, ["id"], [F.struct(*[F.col(c) for c in cols])], cols) \
+        .withColumn("load_seq", F.lit(0).cast("long"))
     return load_autos(spark, autos, staged, "partial")
