@@ -22,7 +22,8 @@ def tokens(df: DataFrame, id_col: str, text_col: str, null_text: str,
     """(id, term) per token occurrence: lower-cased runs of 2+ word characters, stop words out."""
     d = F.lower(F.coalesce(F.col(text_col), F.lit(null_text)))
     t = df.select(F.col(id_col).alias("id"), F.explode(F.regexp_extract_all(d, F.lit(TOKEN_RE), 0)).alias("term"))
-    return t.join(F.broadcast(stop_words.select(F.col("word").alias("term")).distinct()), "term", "left_anti")
+    # the stop list is small; AQE broadcasts it once its measured size is known
+    return t.join(stop_words.select(F.col("word").alias("term")).distinct(), "term", "left_anti")
 
 
 def tfidf(df: DataFrame, id_col: str, text_col: str, null_text: str, stop_words: DataFrame,
