@@ -46,8 +46,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an object-store prefix) before running layer jobs")
-    if d.startswith("file:"):
-        d = d[len("file:"):]
     return d.rstrip("/")
 
 
