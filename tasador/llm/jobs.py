@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import interpolated_lm
+from tasador.llm import interpolated_lm, quality_rules
 from tasador.sources.tables import table_path
 
 
@@ -23,3 +23,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = interpolated_lm.score_texts(_table(spark, data_dir, "documents"), _fold(7) != 2)
     return scores.select(F.col("id").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def quality_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, mark the rules it breaks and say whether it is kept."""
+    ledger = quality_rules.rule_ledger(_table(spark, data_dir, "documents"))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~quality_rules.passes("base-1")).alias("base_failed"), quality_rules.passes("prose-1").alias("kept"),
+                         "n_upper", "n_lines", "n_insults", "failed")
