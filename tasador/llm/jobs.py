@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import interpolated_lm, quality_rules
+from tasador.llm import interpolated_lm, quality_rules, quality_trees, secret_scan
 from tasador.sources.tables import table_path
 
 
@@ -31,3 +31,20 @@ def quality_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          (~quality_rules.passes("base-1")).alias("base_failed"), quality_rules.passes("prose-1").alias("kept"),
                          "n_upper", "n_lines", "n_insults", "failed")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the secrets of every document, with a checksum of what the patterns alone find."""
+    docs = _table(spark, data_dir, "documents")
+    found = secret_scan.scan(docs, secret_scan.train(docs)).withColumn("known", F.expr("filter(spans, x -> x.kind != 'random')"))
+    return found.select(F.col("id").alias("doc_id"),
+                        *(F.expr(f"cast(size(filter(spans, x -> x.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]),
+                        F.sha2(secret_scan.written("known"), 256).alias("base_sha256"), secret_scan.written("spans").alias("spans"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document with trees learned from two of three folds."""
+    docs = _table(spark, data_dir, "documents")
+    trees = quality_trees.train(docs, _table(spark, data_dir, "labels").where(_fold(3) != 1), "quality")
+    scores = quality_trees.score(docs.select("doc_id", "text"), trees, to="score")
+    return scores.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
