@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import interpolated_lm, quality_rules, quality_trees, secret_scan
+from tasador.llm import decontaminate, html_content, interpolated_lm, quality_rules, quality_trees, secret_scan
 from tasador.sources.tables import table_path
 
 
@@ -48,3 +48,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = quality_trees.train(docs, _table(spark, data_dir, "labels").where(_fold(3) != 1), "quality")
     scores = quality_trees.score(docs.select("doc_id", "text"), trees, to="score")
     return scores.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the documents that hold passages of the benchmark."""
+    leaks = decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return leaks.withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = _table(spark, data_dir, "pages")
+    texts = html_content.extract(pages.select("page_id", "url", "html"), html_content.train(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
