@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import decontaminate, html_content, interpolated_lm, quality_rules, quality_trees, secret_scan
+from tasador.llm import decontaminate, html_content, interpolated_lm, piece_scan, quality_rules, quality_trees, secret_scan
 from tasador.sources.tables import table_path
 
 
@@ -61,3 +63,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     texts = html_content.extract(pages.select("page_id", "url", "html"), html_content.train(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _tokenizer_model(path: str | None = None) -> bytes:
+    """A SentencePiece model file, by default the one in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document with SentencePiece and check that decoding restores it."""
+    ids = piece_scan.encode(_table(spark, data_dir, "documents"), _tokenizer_model(model_path))
+    return ids.select(F.col("id").alias("doc_id"), F.size("ids").alias("n_tokens"), "restored", "ids")
