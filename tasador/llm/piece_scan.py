@@ -250,8 +250,8 @@ def _scanned(docs: DataFrame, shared, kind: str, size: int) -> DataFrame:
     spark = docs.sparkSession
     # Stored once, so that the row numbers and the chunks stay the same whatever is computed again.
     rows = write_snapshot(spark, docs.withColumn("row", F.monotonically_increasing_id()), "giant_texts")
-    chunks = rows.select("row", "text").mapInArrow(cut, "row long, k int, left int, right int, last boolean, text string")
-    edges = chunks.mapInArrow(matrices, "row long, k int, cells array<binary>").groupBy("row").applyInArrow(settled, "row long, k int, enters int, leaves int")
-    ids = (chunks.join(edges, ["row", "k"]).mapInArrow(traced, "row long, k int, ids array<int>, same boolean")
+    chunks = rows.select("row", "text").mapInArrow(cut, "row long, k long, left long, right long, last boolean, text string")
+    edges = chunks.mapInArrow(matrices, "row long, k long, cells array<binary>").groupBy("row").applyInArrow(settled, "row long, k long, enters int, leaves int")
+    ids = (chunks.join(edges, ["row", "k"]).mapInArrow(traced, "row long, k long, ids array<int>, same boolean")
            .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("k", "ids"))).alias("parts"), F.every("same").alias("restored")))
     return rows.select("row", "id").join(ids, "row").select("id", F.flatten("parts.ids").alias("ids"), "restored")
