@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import decontaminate, html_content, interpolated_lm, piece_scan, quality_rules, quality_trees, secret_scan
+from tasador.llm import decontaminate, html_content, interpolated_lm, piece_scan, pseudonyms, quality_rules, quality_trees, secret_scan
 from tasador.sources.tables import table_path
 
 
@@ -75,3 +75,9 @@ def token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None)
     """Encode every document with SentencePiece and check that decoding restores it."""
     ids = piece_scan.encode(_table(spark, data_dir, "documents"), _tokenizer_model(model_path))
     return ids.select(F.col("id").alias("doc_id"), F.size("ids").alias("n_tokens"), "restored", "ids")
+
+
+def pseudonymous_texts(spark: SparkSession, data_dir: str, key: str = "change this key") -> DataFrame:
+    """Replace the personal data of every document by pseudonyms of the same format."""
+    texts = pseudonyms.pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    return texts.select("doc_id", *(F.expr(f"cast(size(filter(found, x -> x = '{kind}')) as long)").alias(f"n_{kind}") for kind in pseudonyms.PATTERNS), "text")
