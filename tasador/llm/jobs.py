@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import decontaminate, html_content, interpolated_lm, piece_scan, pseudonyms, quality_rules, quality_trees, secret_scan
+from tasador.llm import decontaminate, html_content, interpolated_lm, piece_scan, pseudonyms, quality_rules, quality_trees, secret_scan, similar_texts
 from tasador.sources.tables import table_path
 
 
@@ -81,3 +81,8 @@ def pseudonymous_texts(spark: SparkSession, data_dir: str, key: str = "change th
     """Replace the personal data of every document by pseudonyms of the same format."""
     texts = pseudonyms.pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
     return texts.select("doc_id", *(F.expr(f"cast(size(filter(found, x -> x = '{kind}')) as long)").alias(f"n_{kind}") for kind in pseudonyms.PATTERNS), "text")
+
+
+def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return similar_texts.similar_classes(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
