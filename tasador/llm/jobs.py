@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import decontaminate, html_content, interpolated_lm, piece_scan, pseudonyms, quality_rules, quality_trees, secret_scan, similar_texts
+from tasador.llm import decontaminate, html_content, interpolated_lm, passages, piece_scan, pseudonyms, quality_rules, quality_trees, secret_scan, similar_texts
 from tasador.sources.tables import table_path
 
 
@@ -86,3 +86,9 @@ def pseudonymous_texts(spark: SparkSession, data_dir: str, key: str = "change th
 def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return similar_texts.similar_classes(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def shared_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that each document shares with an earlier one."""
+    found = passages.shared_passages(_table(spark, data_dir, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "source_id": "source_doc_id"})
