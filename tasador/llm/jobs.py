@@ -65,7 +65,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def _tokenizer_model(path: str | None = None) -> bytes:
+def tokenizer_model(path: str | None = None) -> bytes:
     """A SentencePiece model file, by default the one in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         return file.read()
@@ -73,7 +73,7 @@ def _tokenizer_model(path: str | None = None) -> bytes:
 
 def token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document with SentencePiece and check that decoding restores it."""
-    ids = piece_scan.encode(_table(spark, data_dir, "documents"), _tokenizer_model(model_path))
+    ids = piece_scan.encode(_table(spark, data_dir, "documents"), tokenizer_model(model_path))
     return ids.select(F.col("id").alias("doc_id"), F.size("ids").alias("n_tokens"), "restored", "ids")
 
 
