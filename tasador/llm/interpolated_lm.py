@@ -36,6 +36,25 @@ REQUEST = "slice int, block int, n int, keys binary, counts binary"
 ANSWER = "block int, slice int, n int, total binary, kept binary, tokens long, kept_tokens long, types long"
 
 
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack each batch's rows by block; packed together, texts take half the room in a shuffle."""
+    for batch in batches:
+        blocks = batch.column("block").to_numpy()
+        order = np.argsort(blocks, kind="stable")
+        batch, blocks = batch.take(pa.array(order)), blocks[order]
+        starts = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1]]) if len(blocks) else []
+        for a, b in zip(starts, [*starts[1:], len(blocks)]):
+            cell = pa.BufferOutputStream()
+            with pa.ipc.new_stream(cell, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(batch.slice(a, b - a))
+            yield pa.record_batch([pa.array([blocks[a]], pa.int32()), pa.array([cell.getvalue().to_pybytes()])], names=["block", "cell"])
+
+
+def _rows(cells: pa.Table) -> pa.Table:
+    """The rows of one block."""
+    return pa.concat_tables([pa.ipc.open_stream(cell.as_buffer()).read_all() for cell in cells.column("cell")])
+
+
 def _sequence(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of all rows, each row closed by END, and the row of each token."""
     rows = len(words.first) - 1
@@ -44,9 +63,9 @@ def _sequence(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ngrams(tokens: np.ndarray) -> list[np.ndarray]:
-    """Keys of the unigram and of the bigram that end at each token."""
+    """Keys of the unigram and of the bigram that end at each token; 56 bits tell bigrams apart."""
     before = np.r_[END, tokens[:-1]] if len(tokens) else tokens
-    return [tokens, mix(before * np.uint64(_BASE) + tokens)]
+    return [tokens, mix(before * np.uint64(_BASE) + tokens) & ~np.uint64(255)]
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -66,7 +85,8 @@ def _cuts(keys: np.ndarray, slices: int) -> np.ndarray:
 
 
 def _requests(slices: int):
-    def requests(table: pa.Table) -> pa.Table:
+    def requests(cells: pa.Table) -> pa.Table:
+        table = _rows(cells)
         tokens, row = _sequence(word_hashes(table.column("text")))
         learn = table.column("learn").to_numpy(zero_copy_only=False).astype(bool)[row]
         block, out = table.column("block")[0].as_py(), []
@@ -124,8 +144,7 @@ def _statistics(tokens_kept: int, types: int):
     """Held-out tokens by context bucket and by both estimates, on a log grid."""
     def statistics(key, docs: pa.Table, answers: pa.Table) -> pa.Table:
         names = ["bucket", "two", "one", "times"]
-        if not docs.num_rows or not answers.num_rows:
-            return pa.table([pa.array([], pa.int64())] * 4, names=names)
+        docs = _rows(docs)
         learn = docs.column("learn").to_numpy(zero_copy_only=False).astype(bool)
         tokens, row = _sequence(word_hashes(docs.column("text")))
         one, two = _looked_up(tokens, answers, "kept")
@@ -170,6 +189,7 @@ SCORES = ("id {id}, learned boolean, n_tokens long, n_known long, train_tokens l
 
 def _scores(tokens_all: int, types: int, weights: np.ndarray):
     def scores(key, docs: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = _rows(docs)
         tokens, row = _sequence(word_hashes(docs.column("text")))
         rows = docs.num_rows
         one, two = _looked_up(tokens, answers, "total")
@@ -186,7 +206,7 @@ def _scores(tokens_all: int, types: int, weights: np.ndarray):
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
-                block_bytes: int = 24 << 20) -> DataFrame:
+                block_bytes: int = 12 << 20) -> DataFrame:
     """Log10 probability of every text under a model of the rows where ``learn`` holds.
 
     Words are runs without white space, A-Z lower-cased, and every text ends
@@ -204,7 +224,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                        F.coalesce(learn, F.lit(False)).alias("learn"))
     size = docs.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     blocks = max(math.ceil(size / block_bytes), DELETED_EVERY)
-    placed = docs.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
+    placed = docs.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")).mapInArrow(_dealt, "block int, cell binary")
     answers = write_snapshot(spark, (
         placed.groupBy("block").applyInArrow(_requests(blocks), REQUEST)
         .groupBy("slice", "n").applyInArrow(_answers, ANSWER)), "ngram_counts")
