@@ -206,7 +206,7 @@ def _scores(tokens_all: int, types: int, weights: np.ndarray):
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
-                block_bytes: int = 12 << 20) -> DataFrame:
+                block_bytes: int = 8 << 20) -> DataFrame:
     """Log10 probability of every text under a model of the rows where ``learn`` holds.
 
     Words are runs without white space, A-Z lower-cased, and every text ends
