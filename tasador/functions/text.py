@@ -5,69 +5,51 @@ non-ASCII removed, every run outside ``[a-z0-9]`` turned into one space,
 trimmed.  Spark has no Unicode normalisation, so the per-character folding
 table is generated here from :mod:`unicodedata` and applied with
 ``translate``; characters whose decomposition is several ASCII characters
-(ligatures, fractions, Roman numerals) are expanded with a short generated
-list of replacements.  Everything stays inside the JVM.
+(ligatures, fractions, units, circled numbers) are looked up one by one.  Everything stays inside the JVM.
 """
 
 from __future__ import annotations
 
+import sys
 import unicodedata
-from collections import defaultdict
 from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Blocks whose characters may decompose into several ASCII characters and are
-# plausible in names: Latin-1 to Latin Extended-B, letterlike symbols and
-# number forms, alphabetic presentation forms (ligatures).
-_MULTI_BLOCKS = [(0x0080, 0x024F), (0x2100, 0x218F), (0xFB00, 0xFB06)]
-
-
 def _ascii_fold(ch: str) -> str:
     return "".join(c for c in unicodedata.normalize("NFKD", ch) if ord(c) < 128)
 
 
 @lru_cache(maxsize=1)
-def _fold_tables():
-    """(matching, replacement) for translate, and {expansion: chars} for the rest."""
-    src, dst = [], []
-    multi = defaultdict(list)
-    for cp in range(0x80, 0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
+def _fold_tables() -> tuple[str, str, list[tuple[str, str]]]:
+    """(matching, replacement) for translate, and (character, expansion) for the rest."""
+    src, dst, longer = [], [], []
+    for cp in range(0x80, sys.maxunicode + 1):
         ch = chr(cp)
-        if ch.lower() != ch:
+        if 0xD800 <= cp <= 0xDFFF or ch.lower() != ch:
             continue  # the input is lower-cased first
         folded = _ascii_fold(ch)
         if len(folded) == 1:
             src.append(ch)
             dst.append(folded)
-        elif len(folded) > 1 and any(lo <= cp <= hi for lo, hi in _MULTI_BLOCKS):
-            multi[folded].append(ch)
-    return "".join(src), "".join(dst), dict(multi)
-
-
-def _java_class(chars) -> str:
-    return "[" + "".join(f"\\x{{{ord(c):X}}}" for c in chars) + "]"
+        elif folded:
+            longer.append((ch, folded))
+    return "".join(src), "".join(dst), longer
 
 
 def fold_to_ascii(col) -> Column:
     """Lower-case and fold to ASCII as NFKD would; other non-ASCII is dropped.
 
-    Single-character folds go through one ``translate``; the few characters
-    that expand to several letters are looked up per character, and only in
-    strings that contain one of them.
+    One ``translate`` does the folds to a single character.  Only strings that
+    still hold other characters are looked at one by one for the longer ones.
     """
-    c = F.lower(F.col(col) if isinstance(col, str) else col)
-    src, dst, multi = _fold_tables()
-    pairs = sorted((ch, out) for out, chars in multi.items() for ch in chars)
-    expansions = F.create_map(*[F.lit(x) for kv in pairs for x in kv])
-    expanded = F.array_join(F.transform(
-        F.split(c, ""), lambda ch: F.coalesce(F.try_element_at(expansions, ch), ch)), "")
-    c = F.when(c.rlike(_java_class([ch for ch, _ in pairs])), expanded).otherwise(c)
-    c = F.translate(c, src, dst)
-    return F.regexp_replace(c, r"[^\x00-\x7F]", "")
+    src, dst, longer = _fold_tables()
+    c = F.translate(F.lower(F.col(col) if isinstance(col, str) else col), src, dst)
+    expansions = F.create_map(*[F.lit(x) for pair in longer for x in pair])
+    expanded = F.array_join(F.transform(F.sequence(F.lit(1), F.length(c)), lambda i: F.coalesce(
+        F.try_element_at(expansions, F.substring(c, i, F.lit(1))), F.substring(c, i, F.lit(1)))), "")
+    return F.regexp_replace(F.when(c.rlike(r"[^\x00-\x7F]"), expanded).otherwise(c), r"[^\x00-\x7F]", "")
 
 
 def normalize_text(col) -> Column:
@@ -100,13 +82,20 @@ def sort_tokens(col) -> Column:
 
 
 def strip_whole_words(col, phrases) -> Column:
-    """Remove each phrase where it stands as whole words, longer phrases first.
+    """Remove phrases where they stand as whole words, until none remains.
 
     Words are bounded by the text's ends or spaces; the remaining runs of
-    spaces collapse to one and the result is trimmed.  ``phrases`` is a small
-    list of normalised words (for example corporate suffixes).
+    spaces collapse to one and the result is trimmed.  At one place the longest
+    phrase goes first.  ``phrases`` is a small list of normalised words (for
+    example corporate suffixes).
     """
     c = F.col(col) if isinstance(col, str) else col
-    for p in sorted(set(phrases), key=lambda s: (-len(s), s)):
-        c = F.regexp_replace(c, r"(?<=^| )\Q" + p + r"\E(?= |$)", "")
-    return F.trim(F.regexp_replace(c, " +", " "))
+    if not phrases:
+        return c
+    found = "|".join(r"\Q" + p + r"\E" for p in sorted(set(phrases), key=lambda s: (-len(s), s)))
+
+    def once(x):
+        return F.trim(F.regexp_replace(F.regexp_replace(x, f"(?<=^| )(?:{found})(?= |$)", ""), " +", " "))
+
+    # Each pass that changes something takes a word away, so as many passes as words always do.
+    return F.aggregate(F.split(c, " "), once(c), lambda x, _: once(x))

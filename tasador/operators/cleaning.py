@@ -148,7 +148,7 @@ FUNNEL_RULES = [(1, "missing_price_or_brand"), (2, "price_range"), (3, "mileage_
 def prepared_for_filters(full_raw: DataFrame) -> DataFrame:
     """Everything clean_listings does before it drops rows."""
     t = typed_advert_fields(full_raw)
-    return impute_group_median(t, "kilometraje", ["marca", "anio"])
+    return impute_group_median(t, "kilometraje", ["marca", "anio"]).withColumn("kilometraje", round_half_even("kilometraje"))
 
 
 def filter_funnel(prepared: DataFrame) -> DataFrame:
@@ -182,8 +182,7 @@ def clean_listings(full_raw: DataFrame, min_brand_count: int = 30) -> DataFrame:
 
 def clean_from_prepared(p: DataFrame, min_brand_count: int = 30) -> DataFrame:
     """The filtering and recoding half of :func:`clean_listings`."""
-    kept = p.where(funnel_rule() == 5).withColumn(
-        "kilometraje", round_half_even("kilometraje"))
+    kept = p.where(funnel_rule() == 5)
     kept = kept.withColumn("transmision", recode("transmision", GEARBOX_RECODE)) \
                .withColumn("region", recode("region", REGION_NAMES))
     kept = lump_rare(kept, "marca", min_brand_count, "Otra")

@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 FEED = ["batch", "shard", "region"]
 
 
-def known_run_cutoff(tiles: DataFrame, known_ids: DataFrame, run: int = 15, max_pages: int = 60,
-                     max_rounds: int = 1000) -> DataFrame:
+def known_run_cutoff(tiles: DataFrame, known_ids: DataFrame, run: int = 15, max_pages: int = 60) -> DataFrame:
     """Per feed with tiles: last_page kept, n_new, stopped_by_run.
 
     ``tiles``: batch, shard, region, region_rank, page, slot, id.
@@ -63,7 +62,7 @@ def known_run_cutoff(tiles: DataFrame, known_ids: DataFrame, run: int = 15, max_
         return res, pages
 
     cut = t.groupBy("__feed").agg(F.max("page").alias("__cut")).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # ends after as many rounds as there are feeds at most
         nxt, pages = walk(cut)
         nxt = nxt.checkpoint()
         changed = nxt.join(cut.withColumnRenamed("__cut", "__old"), "__feed", "full_outer") \

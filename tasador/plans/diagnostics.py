@@ -28,9 +28,9 @@ def treatment_balance(spark: SparkSession, data_dir: str, extreme: float = 0.05)
     a = read_table(spark, data_dir, "autos")
     r = a.agg(F.count(F.lit(1)).alias("n"), F.count_if(d == 1).alias("n_treated"),
               F.count_if(d == 0).alias("n_control"))
-    st = F.col("n_treated") / F.col("n")
+    st = F.try_divide("n_treated", "n")
     return r.select("n", "n_treated", "n_control", st.alias("share_treated"),
-                    (F.col("n_control") / F.col("n")).alias("share_control"),
+                    F.try_divide("n_control", "n").alias("share_control"),
                     ((st < extreme) | (st > 1 - extreme)).alias("extreme"))
 
 

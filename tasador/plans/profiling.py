@@ -87,8 +87,9 @@ def price_format_audit(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
         F.when((p < lo) | (p > hi), F.lit("out_of_range"))), lambda c: c.isNotNull())
     per_class = counts.select(F.explode(classes).alias("class"), "precio_clp", "n")
     top = P.ranked_top(per_class, ["class"], [F.col("n").desc(), F.col("precio_clp").asc()], k)
-    totals = per_class.groupBy("class").agg(F.sum("n").alias("n")) \
-        .select("class", F.lit(0).alias("rank"), F.lit(None).cast("string").alias("raw_value"), "n")
+    names = spark.createDataFrame([(c,) for c in ("all", "nonstandard", "discount", "unparsed", "out_of_range")], "class string")
+    totals = names.join(per_class.groupBy("class").agg(F.sum("n").alias("n")), "class", "left") \
+        .select("class", F.lit(0).alias("rank"), F.lit(None).cast("string").alias("raw_value"), F.coalesce("n", F.lit(0)).alias("n"))
     return totals.unionByName(
         top.select("class", F.col("rank").cast("int"), F.col("precio_clp").alias("raw_value"), "n"))
 

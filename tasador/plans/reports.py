@@ -56,7 +56,7 @@ def check_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row describing the analysis table: size, matching, treatment, flags, NULLs."""
-    t = write_snapshot(spark, MT.model_table(spark, data_dir).select(*MT.MODEL_COLUMNS, "rescued"),
+    t = write_snapshot(spark, MT.model_table(spark, data_dir).select(*MT.MODEL_COLUMNS, "match_confirmado"),
                        "model_table")
     r = t.agg(F.sum("rescued").alias("n_rescued"))
     spec_nulls = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in CAT.SPEC_OUTPUTS]
@@ -120,10 +120,16 @@ def raw_listing_eda(spark: SparkSession, data_dir: str) -> DataFrame:
     dear = typed.where(F.col("precio") > 50_000_000).orderBy(F.col("precio").desc(), "id").limit(10) \
         .select(F.lit("extremes").alias("section"), F.lit("dearest").alias("group"),
                 F.col("id").cast("string").alias("name"), F.col("precio").cast("double").alias("value"))
-    brands = read_table(spark, data_dir, "detail_raw").select("id", "marca").dropDuplicates(["id"]) \
-        .where(F.col("marca").isNotNull())
+    highest = typed.where(F.col("km").isNotNull()).orderBy(F.col("km").desc(), "id").limit(10) \
+        .select(F.lit("extremes").alias("section"), F.lit("highest_mileage").alias("group"),
+                F.col("id").cast("string").alias("name"), F.col("km").cast("double").alias("value"))
+    oldest = typed.where(F.col("anio").isNotNull()).orderBy("anio", "id").limit(10) \
+        .select(F.lit("extremes").alias("section"), F.lit("oldest").alias("group"),
+                F.col("id").cast("string").alias("name"), F.col("anio").cast("double").alias("value"))
+    brands = read_table(spark, data_dir, "detail_raw").where(F.col("marca").isNotNull()) \
+        .groupBy("id").agg(F.min("marca").alias("marca"))  # the same brand on every run
     rare = brands.groupBy("marca").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < 30) \
         .select(F.lit("rare_brands").alias("section"), F.lit("marca").alias("group"),
                 F.col("marca").alias("name"), F.col("n").cast("double").alias("value"))
     return vc.unionByName(summary("precio")).unionByName(summary("km")).unionByName(cond) \
-        .unionByName(dear).unionByName(rare)
+        .unionByName(dear).unionByName(highest).unionByName(oldest).unionByName(rare)

@@ -39,16 +39,19 @@ def text_model_run(spark: SparkSession, data_dir: str, stop_sets, null_text: str
     split = M.split_assignment(labels.select("id"))
     feats = M.feature_vectors(labels.join(split, "id"), weights, vocab, size)
     feats = write_snapshot(spark, feats.select("id", "label", "split", "features"), "text_features")
-    model = M.fit_forest(feats.where(F.col("split") == "train"))
-    scores = M.score(model, feats.where(F.col("split") == "test")) \
-        .select("id", F.col("label").alias("es_automotora"), "score")
+    train, test = feats.where(F.col("split") == "train"), feats.where(F.col("split") == "test")
+    labels = [r["label"] for r in train.select("label").distinct().collect()]  # 0, 1 or both
+    model = M.fit_forest(train) if len(labels) > 1 else None
+    scored = M.score(model, test) if model else test.withColumn("score", F.lit(float(sum(labels))))
+    scores = scored.select("id", F.col("label").alias("es_automotora"), "score")
     return feats, vocab, model, scores
 
 
 def top_terms_of(spark, model, vocab: DataFrame, k: int = 20) -> DataFrame:
-    imp = model.featureImportances.toArray().tolist()  # one number per vocabulary term
+    """The terms with the highest importance; without a model (one label) all have none."""
+    imp = model.featureImportances.toArray().tolist() if model else []  # one number per vocabulary term
     imps = spark.createDataFrame([(i, float(v)) for i, v in enumerate(imp)], "index int, importance double")
-    j = vocab.join(imps, "index")
+    j = vocab.join(imps, "index", "left").withColumn("importance", F.coalesce("importance", F.lit(0.0)))
     top = j.orderBy(F.col("importance").desc(), F.col("term").asc()).limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("term").asc()))
                       .cast("int").alias("rank"), "term", "importance")

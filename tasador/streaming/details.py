@@ -12,26 +12,26 @@ from tasador import schemas
 from tasador.operators.dedup import first_by_order
 from tasador.operators.extract import detail_fields, parsed_pages
 from tasador.sources import scan_or_empty
+from tasador.streaming.listings import query_id, stored_elsewhere
 
 log = logging.getLogger(__name__)
 
 
 def _layer_schema():
-    return T.StructType(schemas.DETAIL_RAW.fields + [T.StructField("epoch", T.LongType())])
+    return T.StructType(schemas.DETAIL_RAW.fields + [T.StructField("run", T.StringType()), T.StructField("epoch", T.LongType())])
 
 
 def process_pages(spark: SparkSession, pages: DataFrame, done_ids: DataFrame, layer_dir: str,
-                  epoch: int) -> int:
+                  run: str, epoch: int) -> int:
     """One micro-batch: earliest page per pending id, extracted; errors become rows."""
-    stored = scan_or_empty(spark, layer_dir, _layer_schema()).where(F.col("epoch") < epoch).select("id")
+    stored = stored_elsewhere(spark, layer_dir, _layer_schema(), run, epoch).select("id")
     done = done_ids.select("id").unionByName(stored)
     detail = pages.where((F.col("kind") == "detail") & F.col("id").isNotNull())
     cols = [c for c in detail.columns if c != "id"]
-    earliest = first_by_order(detail, ["id"], [F.col("fetched_at"), F.col("url")], cols)
-    pending = earliest.join(done, "id", "left_anti")
+    pending = first_by_order(detail.join(done, "id", "left_anti"), ["id"], [F.col("fetched_at"), F.col("url")], cols)
     rows = detail_fields(parsed_pages(pending)).select(*schemas.DETAIL_COLUMNS)
-    rows.write.mode("overwrite").parquet(f"{layer_dir}/epoch={epoch}")
-    n = spark.read.parquet(f"{layer_dir}/epoch={epoch}").count()
+    rows.write.mode("overwrite").parquet(f"{layer_dir}/run={run}/epoch={epoch}")
+    n = spark.read.parquet(f"{layer_dir}/run={run}/epoch={epoch}").count()
     log.info("detail stream epoch %d: %d pages extracted", epoch, n)
     return n
 
@@ -48,7 +48,7 @@ def resume_detail_extraction(spark: SparkSession, source_dir: str, done_ids: Dat
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     q = (reader.parquet(source_dir).writeStream
-         .foreachBatch(lambda df, epoch: process_pages(spark, df, done_ids, layer_dir, epoch))
+         .foreachBatch(lambda df, epoch: process_pages(spark, df, done_ids, layer_dir, query_id(df), epoch))
          .option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True)
          .start())

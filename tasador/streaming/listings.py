@@ -21,33 +21,43 @@ def _layer_schema():
     from pyspark.sql import types as T
     fields = [T.StructField("id", T.LongType()), T.StructField("first_batch", T.IntegerType())]
     fields += [schemas.LISTING_RAW[c] for c in schemas.LISTING_COLUMNS[1:]]
-    return T.StructType(fields + [T.StructField("epoch", T.LongType())])
+    return T.StructType(fields + [T.StructField("run", T.StringType()), T.StructField("epoch", T.LongType())])
 
 
 def _stats_schema():
     from pyspark.sql import types as T
     return T.StructType([T.StructField("batch", T.IntegerType())] +
                         [T.StructField(c, T.LongType()) for c in STATS_COLUMNS[1:]] +
-                        [T.StructField("epoch", T.LongType())])
+                        [T.StructField("run", T.StringType()), T.StructField("epoch", T.LongType())])
+
+
+def query_id(batch: DataFrame) -> str:
+    """Id of the stream that hands over a micro-batch.  It lives as long as its checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def stored_elsewhere(spark: SparkSession, folder: str, schema, run: str, epoch: int) -> DataFrame:
+    """Rows of a layer but for those that an earlier try of this micro-batch wrote."""
+    return scan_or_empty(spark, folder, schema).where((F.col("run") != run) | (F.col("epoch") != epoch))
 
 
 def process_tiles(spark: SparkSession, tiles: DataFrame, known_ids: DataFrame, layer_dir: str,
-                  stats_dir: str, epoch: int) -> int:
+                  stats_dir: str, run: str, epoch: int) -> int:
     """One micro-batch of whole crawl batches: append new ids, record per-crawl counts.
 
-    Known ids are the given ones plus everything stored by earlier epochs;
-    the output of this epoch replaces ``<dir>/epoch=<epoch>`` so a retry is
-    harmless.  Returns the number of new ids.
+    Known ids are the given ones plus everything stored.  The output goes to
+    ``<dir>/run=<run>/epoch=<epoch>``, so a retry replaces its own rows and a
+    new checkpoint over the same input adds none.  Returns the number of new ids.
     """
-    stored = scan_or_empty(spark, layer_dir, _layer_schema()).where(F.col("epoch") < epoch).select("id")
+    stored = stored_elsewhere(spark, layer_dir, _layer_schema(), run, epoch).select("id")
     known = known_ids.select("id").unionByName(stored)
     slots = tiles.dropDuplicates(schemas.SLOT_KEY)
     first = first_seen_listings(slots)
     first_batch = slots.groupBy("id").agg(F.min("batch").alias("first_batch"))
     new = first.join(known, "id", "left_anti").join(first_batch, "id") \
         .select(*LAYER_SCHEMA_COLUMNS)
-    new.write.mode("overwrite").parquet(f"{layer_dir}/epoch={epoch}")
-    stored_new = spark.read.parquet(f"{layer_dir}/epoch={epoch}")
+    new.write.mode("overwrite").parquet(f"{layer_dir}/run={run}/epoch={epoch}")
+    stored_new = spark.read.parquet(f"{layer_dir}/run={run}/epoch={epoch}")
     per_batch_new = stored_new.groupBy(F.col("first_batch").alias("batch")).agg(
         F.count(F.lit(1)).alias("n_new"))
     stats = slots.groupBy("batch").agg(F.count(F.lit(1)).alias("n_tiles"),
@@ -55,7 +65,9 @@ def process_tiles(spark: SparkSession, tiles: DataFrame, known_ids: DataFrame, l
         .join(per_batch_new, "batch", "left").withColumn("n_new", F.coalesce("n_new", F.lit(0)))
     stats = stats.select("batch", "n_tiles", "n_ids", F.col("n_new").cast("bigint"),
                          (F.col("n_ids") - F.col("n_new")).alias("n_known"))
-    stats.write.mode("overwrite").parquet(f"{stats_dir}/epoch={epoch}")
+    recorded = stored_elsewhere(spark, stats_dir, _stats_schema(), run, epoch).select("batch")
+    stats = stats.join(recorded, "batch", "left_anti")
+    stats.write.mode("overwrite").parquet(f"{stats_dir}/run={run}/epoch={epoch}")
     n = stored_new.count()
     log.info("listing stream epoch %d: %d new advert ids", epoch, n)
     return n
@@ -74,7 +86,7 @@ def append_new_listings(spark: SparkSession, source_dir: str, known_ids: DataFra
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
     q = (stream.writeStream
-         .foreachBatch(lambda df, epoch: process_tiles(spark, df, known_ids, layer_dir, stats_dir, epoch))
+         .foreachBatch(lambda df, epoch: process_tiles(spark, df, known_ids, layer_dir, stats_dir, query_id(df), epoch))
          .option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True)
          .start())

@@ -14,11 +14,14 @@ def one_col(spark, values, expr, typ="string"):
 
 
 def test_parse_price(spark):
-    vals = ["$6.500.000", "$18.480.000-7%", "$20,990,000", "$6.500.000-13%", "$10.000.000.000",
-            "$1", "$9.990.000 -7,5% dcto", "Consultar", None, "", " $4.790.000 ",
-            "$99999999999999999999999"]
-    assert one_col(spark, vals, parse_price) == [
-        6500000, 18480000, 20990000, 6500000, 10000000000, 1, 9990000, None, None, None, 4790000, None]
+    vals = ["$3.250.000", " $7.100.000 ", "$11,400,000", "$5.000.000-12%", "$8.990.000 -2,5% dcto", "$0",
+            "Consultar", "", None, "$123456789012345678901234"]
+    assert one_col(spark, vals, parse_price) == [3250000, 7100000, 11400000, 5000000, 8990000, 0, None, None, None, None]
+
+
+def test_names_fold_all_of_unicode(spark):
+    vals = ["a\u2026b", "1300\u33c4", "\u2469", "\U0001d41alto", "Citr\u00f6va C-Lum\u00e9e", None, ""]
+    assert one_col(spark, vals, normalize_text) == ["a b", "1300cc", "10", "alto", "citrova c lumee", None, ""]
 
 
 def test_parse_mileage(spark):

@@ -41,3 +41,7 @@ def test_listing_stream_restart_equals_batch(spark):
              for r in L.read_stats(spark, f"{root}/stats").collect()}
     assert stats == {1: (3, 2, 2, 0), 2: (3, 3, 1, 2), 3: (2, 2, 1, 1)}
     assert sum(v[2] for v in stats.values()) == len(got)
+    # the same input again, with a new checkpoint and all batches at once, changes nothing
+    L.append_new_listings(spark, f"{root}/landing", known, f"{root}/layer", f"{root}/stats", f"{root}/ck2")
+    assert L.read_layer(spark, f"{root}/layer").count() == len(got)
+    assert L.read_stats(spark, f"{root}/stats").count() == len(stats)
