@@ -95,10 +95,11 @@ def log_ratios(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """Log-likelihood ratio of each transition, random strings over ordinary text.
 
     One observation of every transition is added, so without samples the models
-    are uniform and nothing stands out.
+    are uniform and nothing stands out.  Half of the random model is uniform at
+    any rate, as the samples show only some of the alphabets that keys use.
     """
     chance = lambda c: (c := c.reshape(SIZE, SIZE)[:, 1:] + 1.0) / c.sum(1, keepdims=True)
-    return np.log(chance(random)) - np.log(chance(ordinary))
+    return np.log((chance(random) + 1 / (SIZE - 1)) / 2) - np.log(chance(ordinary))
 
 
 def train(docs: DataFrame, text_col: str = "text") -> np.ndarray:
