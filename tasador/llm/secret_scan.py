@@ -75,6 +75,7 @@ def _transitions(raw: np.ndarray) -> np.ndarray:
 
 
 def _count_transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Samples of both kinds: the patterns' values, and all text outside long runs, whose kind is open."""
     random, ordinary = np.zeros(SIZE * SIZE, np.int64), np.zeros(SIZE * SIZE, np.int64)
     for batch in batches:
         for part in slices(batch, size=1 << 20):
@@ -82,11 +83,13 @@ def _count_transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             data, offsets = buffers(texts)
             for a in range(int(offsets[0]), int(offsets[-1]), 1 << 20):
                 ordinary += _transitions(data[a:min(a + (1 << 20) + 1, int(offsets[-1]))])
-            for row, kinds in _candidates(texts, KINDS[:3]).items():
+            for row, kinds in _candidates(texts, KINDS).items():
                 text = texts[row].as_py()
+                for run in _RUN.findall(text) if "random" in kinds else ():
+                    ordinary -= _transitions(np.frombuffer(run.encode(), np.uint8))
                 for _, _, end, value in pattern_spans(text, kinds):
                     random += _transitions(np.frombuffer(text[value:end].encode(), np.uint8))
-    for label, counts in ((True, random), (False, np.maximum(ordinary - random, 0))):
+    for label, counts in ((True, random), (False, ordinary)):
         at = np.flatnonzero(counts)
         yield pa.record_batch([pa.array([label] * len(at), pa.bool_()), pa.array(at), pa.array(counts[at])], names=["random", "pair", "n"])
 
@@ -94,11 +97,16 @@ def _count_transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def log_ratios(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """Log-likelihood ratio of each transition, random strings over ordinary text.
 
-    One observation of every transition is added, so without samples the models
-    are uniform and nothing stands out.  Half of the random model is uniform at
-    any rate, as the samples show only some of the alphabets that keys use.
+    Transitions from rare characters lean on how frequent the next one is
+    overall.  Without samples both models are uniform and nothing stands out.
+    Half of the random model is uniform at any rate, as the samples show only
+    some of the alphabets that keys use.
     """
-    chance = lambda c: (c := c.reshape(SIZE, SIZE)[:, 1:] + 1.0) / c.sum(1, keepdims=True)
+    def chance(counts: np.ndarray) -> np.ndarray:
+        pairs = counts.reshape(SIZE, SIZE)[:, 1:]
+        overall = (pairs.sum(0) + 1) / (pairs.sum() + SIZE - 1)
+        return (pairs + 10 * overall) / (pairs.sum(1, keepdims=True) + 10)
+
     return np.log((chance(random) + 1 / (SIZE - 1)) / 2) - np.log(chance(ordinary))
 
 
@@ -117,7 +125,7 @@ def _random_spans(text: str, ratios: np.ndarray, threshold: float, taken: list)
     for m in _RUN.finditer(text):
         a, b = m.span()
         run = m.group()
-        if run.isdigit() or any(s < b and e > a for s, _, e, _ in taken):
+        if run.isdigit() or len(set(run)) < 8 or any(s < b and e > a for s, _, e, _ in taken):
             continue
         kinds = _CLASS[np.frombuffer(run.encode(), np.uint8)]
         if ratios[kinds[:-1], kinds[1:] - 1].sum() >= threshold:
@@ -137,7 +145,8 @@ def scan(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_id", text_col:
     """The spans of secrets in every text, as (id, spans); a null text has none.
 
     ``threshold`` is the log-likelihood ratio from which a run of 16 or more
-    key characters counts as random.  Runs of digits alone never do.
+    key characters counts as random.  Runs of digits alone, or of fewer than
+    eight different characters, never do.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 

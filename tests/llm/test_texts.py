@@ -67,7 +67,7 @@ def test_language_model(spark, empty):
 
 def test_secrets(spark, empty):
     # Keys made up for the test.
-    odd = "token: abc secret=abcdef PASSWORD = 'hunter22' AKIA" + "A1" * 9 + " " + "0a" * 13 + " xQ9zK2mV7pL4wT8rB3nY6cJ1 1234567890123456 donaudampfschifffahrt"
+    odd = "token: abc secret=abcdef PASSWORD = 'hunter22' AKIA" + "A1" * 9 + " " + "0a" * 13 + " xQ9zK2mV7pL4wT8rB3nY6cJ1 1234567890123456 dinalomirekatosebu"
     texts = ODD + [odd] + [f"password={random.Random(k).getrandbits(128):032x}" for k in range(200)] + [prose(k, 50) for k in range(40)]
     docs = frame(spark, texts)
     found = {r.id: [(s.kind, texts[r.id][s.start:s.stop]) for s in r.spans] for r in secret_scan.scan(docs, secret_scan.train(docs)).collect()}
