@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tasador.session import shared_dir
+
 FEED = ["batch", "shard", "region"]
 
 
@@ -29,6 +31,7 @@ def known_run_cutoff(tiles: DataFrame, known_ids: DataFrame, run: int = 15, max_
     ``tiles``: batch, shard, region, region_rank, page, slot, id.
     ``known_ids``: one column ``id``, the adverts known before the walk.
     """
+    shared_dir(tiles.sparkSession)  # checkpoints go there
     known = known_ids.select("id").distinct().withColumn("__k0", F.lit(True))
     t = tiles.select(*FEED, "region_rank", "page", "slot", "id").join(known, "id", "left") \
         .withColumn("__k0", F.coalesce("__k0", F.lit(False)))

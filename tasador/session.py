@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,15 +34,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written layers.
 
     It is the folder named by ``spark.checkpoint.dir``; when only the
-    SparkContext has a checkpoint folder, that one is used.  Jobs never fall
-    back to a machine-local temporary folder.
+    SparkContext has a checkpoint folder, that one is used.  A local session
+    without either gets a new temporary folder.  A cluster never does, as its
+    machines could not read each other's.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        try:
-            d = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect has no SparkContext
-            d = None
+        d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tasador-"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
