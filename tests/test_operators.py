@@ -36,13 +36,14 @@ def _random_keys(rng, n):
 
 def test_fuzzy_match_equals_brute_force(spark):
     rng = random.Random(7)
-    left = _random_keys(rng, 60) + ["rio kia 2015", "kia rio 2015", "ford ka 1999"]
-    right = _random_keys(rng, 40) + ["kia rio 2015", "kia rio 2014", "kia rio 2016"]
+    long = "land orca " + "ridge sport " * 5
+    left = _random_keys(rng, 60) + ["rio kia 2015", "kia rio 2015", "ford ka 1999", "", "é😀 x", long + "2015", "q" * 60]
+    right = _random_keys(rng, 40) + ["kia rio 2015", "kia rio 2014", "kia rio 2016", "", "é😀 y", long + "2016", long + "x 2015", "q" * 70]
     ldf = spark.createDataFrame([(k,) for k in left] + [(None,)], "k string")
     rdf = spark.createDataFrame([(k,) for k in right], "r string")
-    for max_keys in (1_000_000, 0):  # in-memory scoring, then the prefix-filtered join
+    for block_keys in (1000, 3):  # one block for each length, then many small ones
         got = {r["k"]: (r["m"], r["s"]) for r in
-               fuzzy_best_match(ldf, rdf, "k", "r", 82.0, "m", "s", max_broadcast_keys=max_keys).collect()}
+               fuzzy_best_match(ldf, rdf, "k", "r", 82.0, "m", "s", block_keys=block_keys).collect()}
         assert set(got) == set(left)
         for k in left:
             want = brute_best(k, right, 82.0)
