@@ -183,6 +183,23 @@ def test_similar_texts(spark, empty):
     assert similar_texts.similar_classes(empty).count() == 0
 
 
+@pytest.mark.parametrize("block_texts", [1000, 60])
+def test_links_in_a_large_group_of_near_copies(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(similar_texts, "BLOCK_TEXTS", block_texts)
+    base, r = prose(1, 200).split(), random.Random(1)
+    texts = []
+    for k in range(240):  # half of them close copies, half on either side of the threshold
+        words = list(base)
+        for n in r.sample(range(200), 1 + 3 * (k % 2)):
+            words[n] = f"new{k}"
+        texts.append(" ".join(words))
+    grams = [{tuple(t.split()[k:k + 5]) for k in range(196)} for t in texts]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in grams) - 1 for a in grams]
+    got = {x.id: x for x in similar_texts.similar_classes(frame(spark, texts)).collect()}
+    assert max(links) > 150 > min(links) and [got[k].n_links for k in range(len(texts))] == links
+    assert {x.class_id for x in got.values()} == {0}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(5, 5), (None, 3)]
     got = {r.node: r.root for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
