@@ -8,6 +8,8 @@ Everything is a DataFrame expression.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,15 @@ RULES = {
     "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
     "long_words": "word_chars > 20 * n_words",
     "insults": "n_insults >= 2",
+    "toxic_words": "n_toxic_words >= 2",
 }
 
 #: Policies never change once used; a new choice of rules takes a new version.
 POLICIES = {
     "base-1": ("few_words", "repeated_words"),
     "prose-1": ("few_words", "repeated_words", "symbols", "shouting", "repeated_lines", "long_words"),
-    "polite-1": tuple(RULES),
+    "polite-1": ("few_words", "repeated_words", "symbols", "shouting", "repeated_lines", "long_words", "insults"),
+    "polite-2": ("few_words", "repeated_words", "symbols", "shouting", "repeated_lines", "long_words", "insults", "toxic_words"),
 }
 
 
@@ -63,14 +67,33 @@ COVERED = f"""
     aggregate(p, struct(0L as n, 0 as stop), (a, i) -> struct(a.n + least({WINDOW}, i + {WINDOW} - a.stop) as n, i + {WINDOW} as stop), a -> a.n)"""
 
 
-def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+#: Runs of letters in lower case.
+LETTERS = r"split(lower(text), '[^\\p{L}]+')"
+
+
+def toxic_words(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id", text_col: str = "text") -> list[str]:
+    """Words that mark toxic texts, in any language that has labelled ones.
+
+    These occur in five or more texts labelled toxic, and in more than nine
+    such texts for each one labelled clean.
+    """
+    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
+        labels.select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("toxic")).where("toxic is not null"), "id")
+    words = known.select("toxic", F.explode(F.array_distinct(F.expr(LETTERS))).alias("word")).where("word != ''")
+    counts = words.groupBy("word").agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n"))
+    return sorted(x.word for x in counts.where("n_toxic >= 5 and n_toxic > 9 * (n - n_toxic)").select("word").collect())
+
+
+def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic: Sequence[str] = ()) -> DataFrame:
     """Measurements and failure bits of every text.
 
     Words are runs without white space.  A null text counts as one without
-    words.  Returns the id column, the measurements and ``failed``.  Columns
+    words.  ``toxic`` are the words that ``n_toxic_words`` counts, as
+    ``toxic_words`` returns them; without any, that rule fails nothing.  Returns the id column, the measurements and ``failed``.  Columns
     of ``docs`` other than the two named are ignored.
     """
     text = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    listed = ", ".join(f"'{word}'" for word in toxic)
     split = text.select(
         id_col,
         F.expr(r"transform(array_remove(split(text, '[\\x09-\\x0D ]+'), ''), x -> xxhash64(x))").alias("h"),
@@ -78,8 +101,9 @@ def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.length(F.regexp_replace("text", r"[\x09-\x0D ]+", "")).cast("long").alias("word_chars"),
         _count("text", r"[#*$%&|<>]").cast("long").alias("n_symbols"),
         _count("text", r"\p{Lu}+").cast("long").alias("n_upper"),
-        F.regexp_count("text", F.lit(rf"(?i)\b(?:{'|'.join(INSULTS)})\b")).cast("long").alias("n_insults"))
-    kept = [id_col, "word_chars", "n_symbols", "n_upper", "n_insults"]
+        F.regexp_count("text", F.lit(rf"(?i)\b(?:{'|'.join(INSULTS)})\b")).cast("long").alias("n_insults"),
+        F.expr(f"size(filter({LETTERS}, x -> x in ({listed})))" if listed else "0").cast("long").alias("n_toxic_words"))
+    kept = [id_col, "word_chars", "n_symbols", "n_upper", "n_insults", "n_toxic_words"]
     windows = split.select(
         *kept, F.size("h").cast("long").alias("n_words"), F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), F.expr(WINDOWS).alias("w"))

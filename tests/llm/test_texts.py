@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tasador.llm import (components, decontaminate, html_content, interpolated_lm, passages, piece_scan, pseudonyms, quality_rules,
+from tasador.llm import (components, decontaminate, html_content, interpolated_lm, jobs, passages, piece_scan, pseudonyms, quality_rules,
                          quality_trees, secret_scan, similar_texts, tokens)
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -118,6 +118,15 @@ def test_rule_ledger(spark, empty):
     assert quality_rules.rule_ledger(empty).count() == 0
 
 
+def test_toxic_texts_of_any_language_are_not_kept(spark, tmp_path):
+    # Texts and insults made up for the test; the last four texts have no label.
+    texts = [prose(k, 60) + (" Zörkblat, ñurfa!" if k % 2 else "") for k in range(24)]
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(k, k % 2) for k in range(20)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id: r.kept for r in jobs.quality_rule_ledger(spark, str(tmp_path)).collect()}
+    assert kept == {k: k % 2 == 0 for k in range(24)}
+
+
 @pytest.fixture(scope="module")
 def model():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
