@@ -99,6 +99,13 @@ def test_shared_passages(spark, empty):
     assert passages.shared_passages(empty).count() == 0
 
 
+def test_passages_reach_as_far_as_texts_are_alike():
+    a = np.arange(20_000)
+    b = np.where((a % 50 == 7) | (a >= 15_000), -1, a)
+    assert passages.align(a, b, [(10, 10)]) == (0, 15_000, 0, 15_000, 14_700)
+    assert passages.align(a[::-1], b[::-1], [(19_990, 19_990)]) == (5_000, 20_000, 5_000, 20_000, 14_700)
+
+
 def test_rule_ledger(spark, empty):
     texts = ODD + ["a b c d e f g h " * 3 + "a b", "x\ny\nx\n\n \n", "# * a|b", prose(1, 100)]
     ledger = quality_rules.rule_ledger(frame(spark, texts)).cache()
