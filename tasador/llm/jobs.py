@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import decontaminate, html_content, interpolated_lm, passages, piece_scan, pseudonyms, quality_rules, quality_trees, secret_scan, similar_texts
+from tasador.llm import bk_forest, decontaminate, html_content, importance, interpolated_lm, merkle, passages, piece_scan, pseudonyms, quality_rules, quality_trees, secret_scan, similar_texts
 from tasador.sources.tables import table_path
 
 
@@ -93,3 +94,23 @@ def shared_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that each document shares with an earlier one."""
     found = passages.shared_passages(_table(spark, data_dir, "documents"))
     return found.withColumnsRenamed({"id": "doc_id", "source_id": "source_doc_id"})
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark and draw a twentieth of them."""
+    return importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document against one root, and show that the proofs notice texts that lost their capitals."""
+    def leaf(text: Column) -> Column:
+        return merkle.digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+
+    plain = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    return merkle.manifest(_table(spark, data_dir, "documents"), "doc_id", "source", leaf(F.col("text")), F.when(_fold(5) == 0, leaf(plain)))
+
+
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the component of near-duplicates that it belongs to."""
+    found = bk_forest.near_duplicates(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), F.col("component").alias("component_id"))
