@@ -31,10 +31,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, mark the rules it breaks and say whether it is kept."""
     docs = _table(spark, data_dir, "documents")
-    ledger = quality_rules.rule_ledger(docs, toxic=quality_rules.toxic_words(docs, _table(spark, data_dir, "labels")))
+    toxic = quality_rules.toxic_words(docs, _table(spark, data_dir, "labels"))
+    ledger = quality_rules.rule_ledger(docs, toxic=toxic)
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          (~quality_rules.passes("base-1")).alias("base_failed"), quality_rules.passes("polite-2").alias("kept"),
-                         "n_upper", "n_lines", "n_insults", "failed")
+                         "n_upper", "n_lines", "n_insults", "failed",
+                         F.lit(quality_rules.list_version(toxic)).alias("toxic_list"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

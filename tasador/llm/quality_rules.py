@@ -8,6 +8,7 @@ Everything is a DataFrame expression.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,7 @@ RULES = {
 }
 
 #: Policies never change once used; a new choice of rules takes a new version.
+#: Those with ``toxic_words`` also depend on the list that the ledger was made with (see ``list_version``).
 POLICIES = {
     "base-1": ("few_words", "repeated_words"),
     "prose-1": ("few_words", "repeated_words", "symbols", "shouting", "repeated_lines", "long_words"),
@@ -71,17 +73,32 @@ COVERED = f"""
 LETTERS = r"split(lower(text), '[^\\p{L}]+')"
 
 
-def toxic_words(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id", text_col: str = "text") -> list[str]:
+def toxic_words(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
+                max_rows: int = 20_000, max_words: int = 1_000) -> list[str]:
     """Words that mark toxic texts, in any language that has labelled ones.
 
     These occur in five or more texts labelled toxic, and in more than nine
-    such texts for each one labelled clean.
+    such texts for each one labelled clean; of more than ``max_words`` of them,
+    the most frequent are taken.  They are learned from all labelled texts, or
+    from ``max_rows`` of them chosen by a hash of the id.  The sample of ids is
+    small enough to broadcast, so texts are not shuffled.
     """
-    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        labels.select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("toxic")).where("toxic is not null"), "id")
+    sample = (labels.select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("toxic")).where("toxic is not null and id is not null")
+              .orderBy(F.xxhash64("id"), "id", "toxic").limit(max_rows))
+    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
     words = known.select("toxic", F.explode(F.array_distinct(F.expr(LETTERS))).alias("word")).where("word != ''")
     counts = words.groupBy("word").agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n"))
-    return sorted(x.word for x in counts.where("n_toxic >= 5 and n_toxic > 9 * (n - n_toxic)").select("word").collect())
+    marks = counts.where("n_toxic >= 5 and n_toxic > 9 * (n - n_toxic)").orderBy(F.col("n_toxic").desc(), "word").limit(max_words)
+    return sorted(x.word for x in marks.select("word").collect())
+
+
+def list_version(words: Sequence[str]) -> str:
+    """A short checksum of a word list.
+
+    A ledger that was made with the same list has the same version, so its
+    ``n_toxic_words`` and that rule's bit mean the same.
+    """
+    return hashlib.sha256("\n".join(sorted(words)).encode()).hexdigest()[:12]
 
 
 def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic: Sequence[str] = ()) -> DataFrame:
