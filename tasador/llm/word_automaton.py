@@ -54,7 +54,7 @@ class WordScanner:
     between its matches, so they are never missed.
     """
 
-    def __init__(self, limit: int = 1 << 17):
+    def __init__(self, limit: int = 1 << 15):
         self.limit, self.words, self.held, self.automaton = limit, {}, 0, None
 
     def _payload(self, word: str) -> int:
