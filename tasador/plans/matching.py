@@ -134,6 +134,14 @@ def advert_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "marca", "modelo", "anio", "precio_clp", "tipo_vendedor", "llave_aviso")
 
 
+def split_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand, model and year of every advert and catalog key, read from the key alone."""
+    adverts = write_snapshot(spark, advert_match_keys(spark, data_dir).select("marca", F.col("llave_aviso").alias("llave")).distinct(), "advert_keys")
+    catalog = read_table(spark, data_dir, "vehicle_catalog").select("marca", K.catalog_key().alias("llave"))
+    keys = adverts.unionByName(catalog)
+    return K.split_keys(keys.select("llave").where("llave is not null").distinct(), keys.select("marca").distinct().select(normalize_text("marca").alias("marca")))
+
+
 def fuzzy_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best catalog key (score >= 82) for each distinct advert key."""
     clean, rules, catalog, _ = _inputs(spark, data_dir)
@@ -216,9 +224,9 @@ def match_bias_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 # and whether each was filled in, how the catalog row was found, and the flags.
 FILLED = [f"{c}_imputado" for c in CAT.SPEC_OUTPUTS]
 MODEL_COLUMNS = [
-    "id", "es_automotora", "log_precio", "precio_clp", "marca", "modelo", "anio", "edad_auto", "kilometraje", "region", "comuna",
+    "id", "es_automotora", "log_precio", "precio_clp", "marca", "modelo", "anio", "kilometraje", "combustible", "transmision", "region",
     *CAT.SPEC_OUTPUTS, *FILLED,
-    "llave_aviso", "llave_sii_match", "score_match", "rescued",
+    "llave_aviso", "llave_sii_match", "score_match", "match_confirmado",
     "al_dia", "flag_impecable", "tiene_garantia", "unico_dueno"]
 
 

@@ -45,13 +45,15 @@ NA_VALUES = ("", "NA", "N/A", "nan")
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
-             na_values=NA_VALUES) -> DataFrame:
+             na_values=NA_VALUES, line_breaks: bool = True) -> DataFrame:
     """Read a headed UTF-8 CSV (quoted newlines, doubled quotes, optional BOM).
 
-    Cells equal to one of ``na_values`` read as NULL in string columns.
+    Cells equal to one of ``na_values`` read as NULL in string columns.  A file
+    whose cells may hold line breaks is read by one task; without
+    ``line_breaks`` large files are split.
     """
     df = (spark.read.schema(schema)
-          .option("header", True).option("multiLine", True)
+          .option("header", True).option("multiLine", line_breaks)
           .option("escape", '"').option("encoding", "UTF-8")
           .csv(path))
     cols = []
@@ -69,13 +71,33 @@ def write_layer(df: DataFrame, path: str, fmt: str = "parquet",
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    if fmt == "csv":
-        w.option("header", True).option("escape", '"').csv(path)
-    else:
-        w.format(fmt).save(path)
+    w.format(fmt).save(path)
     return path
 
 
+CSV_ROWS = 200_000
+
+
+def export_csv(spark: SparkSession, df: DataFrame, layer: str) -> DataFrame:
+    """Write ``df`` as CSV files that spreadsheets open correctly, and return it as read back.
+
+    Every file is UTF-8 with a byte-order mark and a header.  White space, quotes
+    and line breaks survive.  Files stay below 200,000 rows, as each is read back
+    by one task.  NULL and empty texts both come back
+    as NULL.  Fails when another number of rows comes back.
+    """
+    path = new_output_dir(spark, layer)
+    first, *others = df.columns
+    (df.withColumnRenamed(first, "\ufeff" + first).write.mode("errorifexists")  # the header starts the file, so this is its byte-order mark
+     .option("header", True).option("escape", '"').option("encoding", "UTF-8").option("maxRecordsPerFile", CSV_ROWS)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    back = scan_csv(spark, path, df.schema)
+    written, read = df.count(), back.count()
+    if written != read:
+        raise ValueError(f"{layer}: {written} rows were written and {read} read back")
+    return back
+
+
 def write_snapshot(spark: SparkSession, df: DataFrame, layer: str,
                    run_id: str | None = None) -> DataFrame:
     """Write ``df`` as a new snapshot of ``layer`` in the shared folder and read it back.

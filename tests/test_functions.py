@@ -65,8 +65,8 @@ def test_strip_corporate_words(spark):
 
 
 def test_glue_and_sort(spark):
-    assert one_col(spark, ["l 200", "cx 5", "navara 4x2 2 3 mt", "qx  5"], glue_alphanumerics) == [
-        "l200", "cx5", "navara4x2 2 3 mt", "qx5"]
+    assert one_col(spark, ["vr 300", "mirra 2x1 1 6 at", "b4 c", "ol  7"], glue_alphanumerics) == [
+        "vr300", "mirra2x1 1 6 at", "b4 c", "ol7"]
     assert one_col(spark, ["kia rio 2015", "rio kia 2015", ""], sort_tokens) == [
         "2015 kia rio", "2015 kia rio", ""]
 
