@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tasador import schemas
 from tasador.operators.upsert import latest_per_key, merge_columns, upsert_rows
 from tasador.sources import read_table, scan_or_empty, table_path, write_snapshot
+from tasador.sources.buckets import bucket_of, buckets_in, read_buckets, replace_buckets
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +47,18 @@ def load_autos(spark: SparkSession, target: DataFrame | None, staging: DataFrame
     return stored
 
 
+def upsert_in_place(spark: SparkSession, table: str, staging: DataFrame) -> None:
+    """Upsert a staged batch into a bucketed table, rewriting only the buckets that hold its ids.
+
+    The table lives under ``table`` (see ``tasador.sources.buckets``) and is
+    created by the first load.  A failed load leaves it as it was.
+    """
+    staging = write_snapshot(spark, latest_per_key(staging, "id", "load_seq").withColumn("bucket", bucket_of("id")), "staged")
+    touched = buckets_in(staging)
+    merged = upsert_rows(read_buckets(spark, table, schemas.AUTOS, touched), staging, "id", "load_seq", schemas.AUTOS_COLUMNS)
+    replace_buckets(spark, table, merged.withColumn("bucket", bucket_of("id")), touched)
+
+
 def upsert_autos(spark: SparkSession, data_dir: str, full_reload: bool = False) -> DataFrame:
     """Staged adverts upserted into the stored table (every column overwritten)."""
     return load_autos(spark, _target(spark, data_dir), read_table(spark, data_dir, "autos_staging"),
