@@ -11,6 +11,7 @@ from tasador import schemas
 from tasador.functions.parse import (parse_day_first_date, parse_iso_date, parse_mileage,
                                      parse_price, parse_year, round_half_even, title_case)
 from tasador.operators.dedup import first_by_order
+from tasador.operators.lookup import join_lookup
 from tasador.operators.quantiles import grouped_median
 
 # Result-feed regions in crawl order; other slugs sort after these by name.
@@ -116,7 +117,7 @@ def impute_group_median(df: DataFrame, value: str, by: Sequence[str],
     for k in by:
         keyed = keyed & F.col(k).isNotNull()
     med = grouped_median(df.where(keyed), by, value, name="__gmed")
-    x = df.join(med, by, "left")  # small per-group table; AQE broadcasts it when it is
+    x = join_lookup(df, med, by)
     grp = F.when(F.col(value).isNull() & keyed, F.col("__gmed"))
     x = x.withColumn("__after_group", F.coalesce(F.col(value).cast("double"), grp))
     glob = grouped_median(x.where(keyed), [], "__after_group", name="__global")
@@ -163,7 +164,7 @@ def filter_funnel(prepared: DataFrame) -> DataFrame:
 def lump_rare(df: DataFrame, col: str, min_count: int = 30, label: str = "Otra") -> DataFrame:
     """Relabel values occurring in fewer than ``min_count`` rows; NULL stays NULL."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
-    x = df.join(counts, col, "left")  # one row per distinct value
+    x = join_lookup(df, counts, [col])
     return x.withColumn(col, F.when(F.col("__n") < min_count, F.lit(label)).otherwise(F.col(col))) \
             .drop("__n")
 

@@ -1,13 +1,28 @@
-"""Looking ids up in several layers at once."""
+"""Lookups: small tables joined to wide rows, and ids looked up in several layers at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasador.sources import write_snapshot
+
+#: A lookup table of up to this many narrow rows is sent to every executor.
+SMALL_TABLE = 1_000_000
+
+
+def join_lookup(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a narrow table to wide rows, which stay where they are as long as the table is small.
+
+    The table is stored first and its rows are counted.  Up to ``SMALL_TABLE`` of
+    them it is broadcast; beyond that both sides are shuffled as usual.
+    """
+    table = write_snapshot(df.sparkSession, table, "lookup")
+    return df.join(F.broadcast(table) if table.count() <= SMALL_TABLE else table, list(on), how)
+
 
 def _wanted(rows: DataFrame, ids: DataFrame | None, id_col: str) -> DataFrame:
     """Rows of the wanted ids only; Spark filters the scan by a Bloom filter of them if they are many."""

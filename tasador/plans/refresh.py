@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tasador import schemas
 from tasador.operators import cleaning as C
 from tasador.operators.dedup import first_by_order
-from tasador.operators.extract import detail_fields, parsed_pages
+from tasador.operators.extract import earliest_details
 from tasador.operators.feed import known_run_cutoff
+from tasador.operators.lookup import join_lookup
 from tasador.plans.extract import listing_tiles
 from tasador.plans.load import load_autos
 from tasador.sources import read_table, write_snapshot
@@ -40,11 +41,9 @@ def daily_refresh(spark: SparkSession, data_dir: str, run: int = 15, max_pages:
 
     # 3. details of adverts that have none yet, earliest landed page per id
     pending = history.select("id").distinct().join(detail_raw.select("id"), "id", "left_anti")
-    pages = read_table(spark, data_dir, "landed_pages").where(F.col("kind") == "detail") \
-        .join(pending, "id", "left_semi")
-    earliest = first_by_order(pages, ["id"], [F.col("fetched_at"), F.col("url")],
-                              [c for c in pages.columns if c != "id"])
-    new_details = detail_fields(parsed_pages(earliest)).select(*schemas.DETAIL_COLUMNS)
+    landed = read_table(spark, data_dir, "landed_pages").where(F.col("kind") == "detail")
+    pages = join_lookup(landed, landed.select("id").distinct().join(pending, "id", "left_semi"), ["id"], "left_semi")
+    new_details = earliest_details(pages).select(*schemas.DETAIL_COLUMNS)
     details = write_snapshot(spark, detail_raw.unionByName(new_details), "refresh_details")
 
     # 4-5. join and clean the whole history

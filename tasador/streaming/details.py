@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tasador import schemas
-from tasador.operators.dedup import first_by_order
-from tasador.operators.extract import detail_fields, parsed_pages
+from tasador.operators.extract import earliest_details
+from tasador.operators.lookup import join_lookup
 from tasador.sources import scan_or_empty
 from tasador.streaming.listings import query_id, stored_elsewhere
 
@@ -27,9 +27,8 @@ def process_pages(spark: SparkSession, pages: DataFrame, done_ids: DataFrame, la
     stored = stored_elsewhere(spark, layer_dir, _layer_schema(), run, epoch).select("id")
     done = done_ids.select("id").unionByName(stored)
     detail = pages.where((F.col("kind") == "detail") & F.col("id").isNotNull())
-    cols = [c for c in detail.columns if c != "id"]
-    pending = first_by_order(detail.join(done, "id", "left_anti"), ["id"], [F.col("fetched_at"), F.col("url")], cols)
-    rows = detail_fields(parsed_pages(pending)).select(*schemas.DETAIL_COLUMNS)
+    pending = detail.select("id").distinct().join(done, "id", "left_anti")
+    rows = earliest_details(join_lookup(detail, pending, ["id"], "left_semi")).select(*schemas.DETAIL_COLUMNS)
     rows.write.mode("overwrite").parquet(f"{layer_dir}/run={run}/epoch={epoch}")
     n = spark.read.parquet(f"{layer_dir}/run={run}/epoch={epoch}").count()
     log.info("detail stream epoch %d: %d pages extracted", epoch, n)
