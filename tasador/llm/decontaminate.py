@@ -9,6 +9,7 @@ sentences were moved around is found as well.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasador.llm.tokens import PLAIN, _Powers, shingles, slices, word_hashes
+from tasador.llm.tokens import PLAIN, Words, _Powers, mix, shingles, slices, word_hashes
 
 LEAST = 5  # words of the shortest tile
 _TABLE = 1 << 22
@@ -57,22 +58,46 @@ def _matches(item: np.ndarray, doc: np.ndarray, in_item: np.ndarray, in_doc: np.
 
 
 def tile(item: np.ndarray, doc: np.ndarray, least: int = LEAST) -> list[tuple[int, int, int]]:
-    """Tiles (words, place in item, place in doc), longest first; none overlap."""
+    """Tiles (words, place in item, place in doc), longest first; none overlap.
+
+    Runs of one length range are found together and wait in a heap.  One that a
+    longer tile cut short goes back with what is left of it, so the longest free
+    run is always next; ties go to the first place in the item, then in the doc.
+    """
     in_item, in_doc = np.zeros(len(item), bool), np.zeros(len(doc), bool)
     size, tiles = max(least, min(len(item), len(doc)) // 2), []
     while True:
-        found = sorted(_matches(item, doc, in_item, in_doc, size), key=lambda m: (-m[0], m[1], m[2]))
-        cut = False
-        for n, i, d in found:
-            if not (in_item[i:i + n].any() or in_doc[d:d + n].any()):
-                in_item[i:i + n] = in_doc[d:d + n] = True
-                tiles.append((n, i, d))
-            else:
-                cut = True  # what is left of this run may still be the longest
-        if not (cut and found):
-            if size <= least:
-                return sorted(tiles, reverse=True)
-            size = max(least, size // 2)
+        heap = [(-n, i, d) for n, i, d in _matches(item, doc, in_item, in_doc, size)]
+        heapq.heapify(heap)
+        while heap:
+            n, i, d = heapq.heappop(heap)
+            free = ~(in_item[i:i - n] | in_doc[d:d - n])
+            if free.all():
+                in_item[i:i - n] = in_doc[d:d - n] = True
+                tiles.append((-n, i, d))
+                continue
+            ends = np.flatnonzero(np.diff(np.r_[False, free, False]))
+            for start, stop in zip(ends[::2].tolist(), ends[1::2].tolist()):
+                if stop - start >= size:  # shorter ones are found again below
+                    heapq.heappush(heap, (start - stop, i + start, d + start))
+        if size <= least:
+            return tiles
+        size = max(least, size // 2)
+
+
+def _keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of five words, and of shorter texts as a whole, with the row of each."""
+    keys, at = shingles(words, LEAST)
+    keys, rows, sizes = [keys], [np.searchsorted(words.first, at, "right") - 1], np.diff(words.first)
+    for n in range(1, LEAST):
+        row = np.flatnonzero(sizes == n)
+        whole = words.hash[words.first[row][:, None] + np.arange(n)] if len(row) else np.zeros((0, n), np.uint64)
+        key = np.full(len(row), n, np.uint64)
+        for k in range(n):
+            key = mix(key + whole[:, k])
+        keys.append(key)
+        rows.append(row)
+    return np.concatenate(keys), np.concatenate(rows)
 
 
 class Items:
@@ -81,9 +106,9 @@ class Items:
     def __init__(self, ids: list, texts: pa.Array):
         words = word_hashes(texts, PLAIN)
         self.ids, self.words = ids, [words.hash[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
-        keys, at = shingles(words, LEAST)
+        keys, item = _keys(words)
         order = np.argsort(keys, kind="stable")
-        self.keys, self.item = keys[order], (np.searchsorted(words.first, at, "right") - 1)[order]
+        self.keys, self.item = keys[order], item[order]
         self.table = np.zeros(_TABLE, bool)
         self.table[(self.keys % np.uint64(_TABLE)).astype(np.int64)] = True
 
@@ -99,14 +124,15 @@ FOUND = "coverage double, words long, tiles array<struct<words:int,item_word:int
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-               item_text: str = "text", coverage: float = 0.8, block_items: int = 20_000) -> DataFrame:
+               item_text: str = "text", coverage: float = 0.8, block_bytes: int = 16 << 20) -> DataFrame:
     """Documents that hold benchmark items, one row for each pair.
 
     ``coverage`` is the share of the item's words that tiles must cover.  Words
-    are compared without case and ASCII punctuation.  Items of fewer than five
-    words, empty and null ones say too little to be found.  The benchmark is
-    taken in blocks of ``block_items``, each sent to all tasks, so it may be of
-    any size; documents are never shuffled.
+    are compared without case and ASCII punctuation.  An item of fewer than five
+    words is found only in a document that consists of it; empty and null ones
+    are never found.  A repeated document or item gives a row for each copy.  The
+    benchmark is taken in blocks of about ``block_bytes`` of text, each sent to
+    all tasks, so it may be of any size; documents are never shuffled.
 
     Returns id, item_id, coverage, words (of the item) and the tiles.
     """
@@ -114,7 +140,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text).alias("text")).where("text is not null")
     schema = f"id {docs.schema['id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}, {FOUND}"
-    blocks = max(1, -(-items.count() // block_items))
+    blocks = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes))
     out = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
@@ -135,11 +161,10 @@ def _search(index, coverage: float, item_type):
         for batch in batches:
             for part in slices(batch):
                 words = word_hashes(part.column("text"), PLAIN)
-                keys, at = shingles(words, LEAST)
                 out = []
-                for row, item in sorted(items.candidates(keys, np.searchsorted(words.first, at, "right") - 1)):
+                for row, item in sorted(items.candidates(*_keys(words))):
                     own = items.words[item]
-                    tiles = tile(own, words.hash[words.first[row]:words.first[row + 1]])
+                    tiles = tile(own, words.hash[words.first[row]:words.first[row + 1]], min(LEAST, len(own)))
                     share = sum(t[0] for t in tiles) / len(own)
                     if share >= coverage:
                         out.append((row, items.ids[item], share, len(own), [dict(zip(("words", "item_word", "doc_word"), t)) for t in tiles]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,8 +82,13 @@ def token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None)
     return ids.select(F.col("id").alias("doc_id"), F.size("ids").alias("n_tokens"), "restored", "ids")
 
 
-def pseudonymous_texts(spark: SparkSession, data_dir: str, key: str = "change this key") -> DataFrame:
-    """Replace the personal data of every document by pseudonyms of the same format."""
+def pseudonymous_texts(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Replace the personal data of every document by pseudonyms of the same format.
+
+    Without a key, in the argument or in PSEUDONYM_KEY, a new one is drawn, and
+    the pseudonyms can neither be taken back nor compared with another run's.
+    """
+    key = key or os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
     texts = pseudonyms.pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
     return texts.select("doc_id", *(F.expr(f"cast(size(filter(found, x -> x = '{kind}')) as long)").alias(f"n_{kind}") for kind in pseudonyms.PATTERNS), "text")
 

@@ -92,14 +92,21 @@ def _replacement(cipher: _Cipher) -> str:
                                 f"if(n is null, null, {result('date', f'date_format({day}, f)')})"))
     body = "substring(d, 1, length(d) - 1)"
     card = _let("c", cipher.digits("'card'", body), _refilled("m", f"concat(c, {_check_digit('c')})"))
-    # The digit or digits before a phone number's last ten tell its country and stay.
-    phone = _let("c", cipher.digits("'phone'", "substring(d, greatest(length(d) - 9, 1))"), _refilled("m", "concat(substring(d, 1, length(d) - length(c)), c)"))
+    # The digit or digits before a phone number's last ten tell its country and stay.  Area codes from 200 on stay there.
+    split = cipher.pair("'phone'", "substring(b, 1, 5) - low", "substring(b, 6)", "if(low = 0, 20000, 80000)", "100000")
+    ten = _let("low", "if(b < '2', 0, 20000)", _let("y", split, "concat(lpad(cast(y.l + low as string), 5, '0'), lpad(cast(y.r as string), 5, '0'))"))
+    phone = _let("b", "substring(d, greatest(length(d) - 9, 1))", _let("c", f"if(length(b) = 10, {ten}, {cipher.digits(_quoted('phone'), 'b')})",
+                 _refilled("m", "concat(substring(d, 1, length(d) - length(c)), c)")))
+    # Areas 001 to 899 but 666, groups 01 to 99 and serials 0001 to 9999 are in use, and pseudonyms stay among them.
+    area, group = "cast(substring(d, 1, 3) as int)", "cast(substring(d, 4, 2) as int)"
+    social = _let("y", cipher.pair("'ssn'", f"({area} - if({area} > 666, 2, 1)) * 99 + {group} - 1", "substring(d, 6) - 1", str(898 * 99), "9999"),
+                  "concat(lpad(cast(y.l div 99 + if(y.l div 99 >= 665, 2, 1) as string), 3, '0'), '-', lpad(cast(y.l % 99 + 1 as string), 2, '0'), '-', lpad(cast(y.r + 1 as string), 4, '0'))")
     mail = f"concat('u', substring({cipher.hashed(_quoted('mail'), 'lower(m)')}, 1, 15), substring(m, instr(m, '@')))"
     return f"""case
         when {is_kind('email')} then {result('email', mail if cipher.sign == '+' else 'm')}
         when {is_kind('ip')} then if(exists(split(m, '[.]'), o -> cast(o as int) > 255), null, {result('ip', ip)})
         when {is_kind('date')} then {date}
-        when {is_kind('ssn')} then {result('ssn', _let('c', cipher.digits("'ssn'", 'd'), _refilled('m', 'c')))}
+        when {is_kind('ssn')} then if(m rlike '^(000|666|9)|-00-|0000$', null, {result('ssn', social)})
         when {is_kind('card')} then if(right(d, 1) = {_check_digit(body)}, {result('card', card)}, null)
         else {result('phone', phone)} end"""
 
@@ -120,8 +127,8 @@ def _replaced(docs: DataFrame, cipher: _Cipher, text_col: str, found_col: str) -
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", found_col: str = "found") -> DataFrame:
     """The same rows with personal data replaced in the text, and the kinds of what was replaced.
 
-    Numbers must pass their checks (Luhn digit, octets up to 255, dates that
-    exist, read day first where they end with the year); others stay.  A null
+    Numbers must pass their checks (Luhn digit, octets up to 255, social security
+    numbers in use, dates that exist, read day first where they end with the year); others stay.  A null
     text stays null and has no finds.  A column that has the name
     ``found_col`` is replaced.
     """

@@ -81,14 +81,38 @@ def test_secrets(spark, empty):
 
 def test_benchmark_leaks_in_any_order(spark, empty):
     item = prose(1, 40).split()
-    texts = ODD + [prose(2, 30) + " " + " ".join(item).upper() + " " + prose(3, 30), " ".join([*item[20:], "and", *item[:20]]), " ".join(item[:25]), prose(4, 90)]
-    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short"), (10, prose(5, 50))], "item_id int, text string")
-    for block_items in (1, 100):
-        got = {(r.id - len(ODD), r.item_id) for r in decontaminate.find_leaks(frame(spark, texts), benchmark, block_items=block_items).collect()}
-        assert got == {(0, 7), (1, 7)}
+    texts = ODD + [prose(2, 30) + " " + " ".join(item).upper() + " " + prose(3, 30), " ".join([*item[20:], "and", *item[:20]]), " ".join(item[:25]), prose(4, 90),
+                    "Not long, at all!", "not long at all or so"]
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short"), (10, prose(5, 50)), (11, "not long at all")], "item_id int, text string")
+    for block_bytes in (300, 1 << 24):
+        got = {(r.id - len(ODD), r.item_id) for r in decontaminate.find_leaks(frame(spark, texts), benchmark, block_bytes=block_bytes).collect()}
+        assert got == {(0, 7), (1, 7), (4, 11)}
     assert decontaminate.find_leaks(empty, benchmark).count() == 0 == decontaminate.find_leaks(frame(spark, texts), benchmark.limit(0)).count()
 
 
+def test_tiles_are_the_longest_free_runs():
+    r = random.Random(8)
+    for _ in range(300):
+        item = [r.randrange(4) for _ in range(r.randrange(40))]
+        doc = [x for _ in range(3) for a in [r.randrange(len(item) + 1)] for x in item[a:a + r.randrange(20)] + [9] * r.randrange(2)]
+        want, used, there = [], set(), set()
+        while True:
+            runs = []
+            for i in range(len(item)):
+                for d in range(len(doc)):
+                    n = 0
+                    while i + n < len(item) and d + n < len(doc) and item[i + n] == doc[d + n] and i + n not in used and d + n not in there:
+                        n += 1
+                    runs.append((-n, i, d))
+            n, i, d = min(runs, default=(0, 0, 0))
+            if -n < 3:
+                break
+            want.append((-n, i, d))
+            used |= set(range(i, i - n))
+            there |= set(range(d, d - n))
+        assert decontaminate.tile(np.array(item, np.uint64), np.array(doc, np.uint64), 3) == want
+
+
 def test_shared_passages(spark, empty):
     part = prose(1, 80)
     texts = ODD + [prose(2, 40) + " " + part, part + " " + prose(3, 40), prose(4, 20) + " " + edited(part, 15), prose(5, 200), " ".join(part.split()[:30])]
@@ -189,6 +213,20 @@ def test_pseudonyms_keep_format_and_links_and_come_back(spark, empty):
     assert pseudonyms.pseudonymise(empty, "k").count() == 0
 
 
+def test_social_security_and_phone_numbers_stay_possible(spark):
+    # Numbers made up for the test.
+    valid = [f"{a:03}-{b:02}-{c:04}" for a, b, c in [(1, 1, 1), (665, 99, 9999), (667, 50, 5000), (899, 1, 9999), *((k, 7, k) for k in range(100, 600, 9))]]
+    texts = valid + ["000-12-3456", "666-45-6789", "900-10-1000", "123-00-1234", "123-45-0000"] + [f"(2{k:02}) 555-0{k:03}" for k in range(99)]
+    docs = frame(spark, texts)
+    hidden = {r.doc_id: r.text for r in pseudonyms.pseudonymise(docs, "k").collect()}
+    for k, text in enumerate(valid):
+        area, group, serial = map(int, hidden[k].split("-"))
+        assert 0 < area < 900 and area != 666 and group and serial and hidden[k] != text and len(hidden[k]) == 11
+    assert [hidden[k] for k in range(len(valid), len(valid) + 5)] == texts[len(valid):len(valid) + 5]
+    assert all(hidden[k][1] >= "2" for k in range(len(valid) + 5, len(texts))) and len(set(hidden.values())) == len(texts)
+    assert {r.doc_id: r.text for r in pseudonyms.restore(pseudonyms.pseudonymise(docs, "k"), "k").collect()} == dict(enumerate(texts))
+
+
 def test_similar_texts(spark, empty):
     texts = ODD + ["a", prose(1, 300), prose(1, 300).upper(), edited(prose(1, 300), 60), edited(prose(1, 300), 5), prose(2, 300)] + [prose(3, 50)] * 40
     got = {r.id: r for r in similar_texts.similar_classes(frame(spark, texts)).collect()}
