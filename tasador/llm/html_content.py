@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -39,20 +40,44 @@ AROUND_WORDS = frozenset(
     "social sponsor sponsored subscribe subscription tags teaser toc toolbar tooltip trending widget widgets".split())
 INSIDE_WORDS = frozenset("article article-body body content entry entry-content main main-content post post-content story text".split())
 
-_TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z))""", re.S)
+#: Words of class and id that mark an advert in the middle of a text.
+ADVERT_WORDS = frozenset("ad ads adv advert advertisement promo promoted promotion sponsor sponsored".split())
+
+#: Possessive, so that a page is read once whatever it holds.  A quote that is never closed is an ordinary character.
+_TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z))""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+class Place(NamedTuple):
+    """Where a block stands: what its ancestors say about it."""
+
+    around: bool = False   # one is marked as something else than the article
+    article: bool = False  # one is an article or main element
+    content: bool = False  # one is named like content
+    tag: str = ""          # the innermost
+
+    def within(self, tag: str, names: frozenset) -> Place:
+        """The place inside a child element."""
+        words = {part for name in names for part in (name, *name.split("-"))}
+        marked = tag in AROUND_TAGS or bool(words & AROUND_WORDS) or (tag == "header" and not self.article)
+        return Place(self.around or marked, self.article or tag in ("article", "main"), self.content or bool(words & INSIDE_WORDS), tag)
+
+
 class Block(NamedTuple):
     text: str
     linked: int  # characters inside links
-    path: tuple  # (tag, names) of the ancestors, outermost first
+    place: Place
 
 
 def blocks(page: str | None) -> list[Block]:
-    """Text blocks of a page in order.  Broken markup never fails: what cannot be a tag is text."""
+    """Text blocks of a page in order.
+
+    A block ends at block-level tags and at inline elements that are marked as
+    adverts.  Broken markup never fails, and time grows with the length of the
+    page alone: what cannot be a tag is text.
+    """
     page, out, pieces = page or "", [], []
-    path: list[tuple[str, frozenset]] = []
+    path, opened = [("", Place())], Counter()
     at = linked = links = 0
 
     def add(piece: str) -> None:
@@ -65,58 +90,51 @@ def blocks(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            out.append(Block(text, linked, tuple(path)))
+            out.append(Block(text, linked, path[-1][1]))
         pieces.clear()
         linked = 0
 
+    def leave() -> str:
+        name = path.pop()[0]
+        opened[name] -= 1
+        return name
+
     while m := _TAG.search(page, at):
         add(page[at:m.start()])
         at, (ending, name, rest) = m.end(), m.groups()
         if not name:
             continue
         name = name.lower()
+        names = frozenset(w for x in _NAMES.findall(rest) for w in "".join(x).lower().replace("_", "-").split()) if rest and not ending else frozenset()
         if name == "a":
             links = 0 if ending else 1
-        elif name == "br":
+        if name == "br":
             pieces.append(" ")
         elif name in HIDDEN and not ending:
             if not (rest or "").endswith("/"):
                 end = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.I).search(page, at)
                 at = end.end() if end else len(page)
-        elif name in BLOCKS:
+        elif name in BLOCKS or names & ADVERT_WORDS or (ending and opened[name]):
             close_block()
             if ending:
-                if any(tag == name for tag, _ in path):
-                    while path.pop()[0] != name:
-                        pass
+                while opened[name] and leave() != name:
+                    pass
             else:
-                if path and path[-1][0] == "p":
-                    path.pop()
-                if name in CLOSES and path and path[-1][0] in CLOSES[name]:
-                    path.pop()
+                if name in BLOCKS and path[-1][0] == "p":
+                    leave()
+                if name in CLOSES and path[-1][0] in CLOSES[name]:
+                    leave()
                 if name not in VOID:
-                    names = frozenset(w for x in _NAMES.findall(rest or "") for w in "".join(x).lower().replace("_", "-").split())
-                    path.append((name, names))
+                    path.append((name, path[-1][1].within(name, names)))
+                    opened[name] += 1
+        elif opened[name] and name not in VOID:  # an element of the same name inside a marked one
+            path.append((name, path[-1][1]))
+            opened[name] += 1
     add(page[at:])
     close_block()
     return out
 
 
-def _words_of(names: frozenset) -> set[str]:
-    return {part for name in names for part in (name, *name.split("-"))}
-
-
-def around(path: tuple) -> bool:
-    """Whether an ancestor is marked as something else than the article."""
-    inside = False
-    for tag, names in path:
-        words = _words_of(names)
-        if tag in AROUND_TAGS or words & AROUND_WORDS or (tag == "header" and not inside):
-            return True
-        inside = inside or tag in ("article", "main")
-    return False
-
-
 FEATURES = ("bias", "around", "article", "content", "heading", "paragraph", "item", "table", "words_1", "words_4", "words_12", "words_30",
             "links_some", "links_most", "sentence", "rights", "first", "last")
 
@@ -124,15 +142,10 @@ FEATURES = ("bias", "around", "article", "content", "heading", "paragraph", "ite
 def features(page: list[Block]) -> np.ndarray:
     """One row of 0/1 features for each block."""
     out = np.zeros((len(page), len(FEATURES)), np.float32)
-    known: dict[tuple, tuple] = {}
     for k, block in enumerate(page):
-        if block.path not in known:
-            tags = {tag for tag, _ in block.path}
-            last = block.path[-1][0] if block.path else ""
-            known[block.path] = (around(block.path), bool(tags & {"article", "main"}), any(_words_of(n) & INSIDE_WORDS for _, n in block.path),
-                                 last in ("h1", "h2", "h3", "h4", "h5", "h6"), last in ("p", "blockquote", "pre"), last in ("li", "dd", "dt"), last in ("td", "th"))
+        last = block.place.tag
         n, share = block.text.count(" ") + 1, block.linked / len(block.text)
-        out[k] = (1, *known[block.path], n < 4, 4 <= n < 12, 12 <= n < 30, n >= 30, 0 < share < 0.5, share >= 0.5,
+        out[k] = (1, *block.place[:3], last in ("h1", "h2", "h3", "h4", "h5", "h6"), last in ("p", "blockquote", "pre"), last in ("li", "dd", "dt"), last in ("td", "th"), n < 4, 4 <= n < 12, 12 <= n < 30, n >= 30, 0 < share < 0.5, share >= 0.5,
                   block.text[-1] in ".!?:;\"'”»…", "©" in block.text or "rights reserved" in block.text.lower(), k == 0, k == len(page) - 1)
     return out
 
@@ -198,8 +211,8 @@ def markup_labels(page: list[Block]) -> np.ndarray:
 
     A page without an article element counts its unmarked blocks.
     """
-    whole = any(tag in ("article", "main") for block in page for tag, _ in block.path)
-    return np.array([not around(b.path) and (not whole or any(tag in ("article", "main") for tag, _ in b.path)) for b in page], bool)
+    whole = any(block.place.article for block in page)
+    return np.array([not b.place.around and (b.place.article or not whole) for b in page], bool)
 
 
 def _training_pages(page: str, rng: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -1,10 +1,12 @@
 """Each operator on small made-up rows, against plain Python, a round trip or the rows' construction."""
 
 import collections
+import itertools
 import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -188,6 +190,27 @@ def test_main_text_of_pages(spark):
     assert html_content.extract(none, html_content.train(none)).count() == 0
 
 
+def test_inline_adverts_and_broken_markup():
+    # Pages made up for the test.
+    text = lambda page: [(b.text, b.place.around) for b in html_content.blocks(page)]
+    assert text("<p>One <span class='ad'>buy <span>now</span> or</span> two <span>three</span>.</p>") == [
+        ("One", False), ("buy", True), ("now", True), ("or", True), ("two three.", False)]
+    assert text("a</span> b<div class=menu>c</p>d</div>e") == [("a b", False), ("c", True), ("d", True), ("e", False)]
+    begun = time.monotonic()
+    for part in ("<a x ", "<div>a", "<p title='", "</b>", "<!-", "<span class=ad>", "<", '<i class="', "<script>", "<li>x</ul>"):
+        html_content.features(html_content.blocks(part * (1_000_000 // len(part)) + '"'))
+    assert time.monotonic() - begun < 60
+
+
+def test_field_equals_brute_force_on_short_pages():
+    r = np.random.default_rng(4)
+    for n in range(1, 7):
+        x, weight, step = r.random((n, len(html_content.FEATURES))), r.normal(size=len(html_content.FEATURES)), r.normal(size=(2, 2))
+        paths = list(itertools.product((0, 1), repeat=n))
+        value = [sum(x[k] @ weight * y for k, y in enumerate(p)) + sum(step[a, b] for a, b in itertools.pairwise(p)) for p in paths]
+        assert html_content.Field(weight, step).labels(x).tolist() == list(map(bool, paths[int(np.argmax(value))]))
+
+
 def test_quality_trees_on_held_out_texts(spark, empty):
     texts = ODD + [prose(k, 60) if k % 2 else prose(k, 3).upper() * 20 + "!!" for k in range(200)]
     docs = frame(spark, texts)
