@@ -207,7 +207,7 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     ``recall`` is the least share of the pairs at the threshold that classes
     follow from; of more similar ones fewer are missed.  Case and white space do
     not matter.  Empty and null texts form one class.  Rows with a null id keep
-    their class, but never name one.
+    their class, but never name one.  Rows with the same id count as one text.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -215,7 +215,10 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     prefix = shortest_prefix(threshold, recall)
     sketches = write_snapshot(spark, docs.mapInArrow(_sketches, f"id {kind}, print binary, grams long, minima binary"), "sketches")
     copies = sketches.groupBy("print").agg(F.min("id").alias("rep"), F.count("*").alias("n"))
-    reps = write_snapshot(spark, sketches.join(copies.select(F.col("rep").alias("id")), "id", "left_semi").select("id", "grams", "minima"), "different_texts")
+    reps = sketches.join(copies.select(F.col("rep").alias("id")), "id", "left_semi").select("id", "grams", "minima")
+    if sketches.where("id is not null").groupBy("id").count().where("count > 1").limit(1).count():
+        reps, docs = reps.dropDuplicates(["id"]), docs.dropDuplicates(["id"])
+    reps = write_snapshot(spark, reps, "different_texts")
     nodes = F.array(*(F.xxhash64(F.lit(t), F.substring("minima", 2 * DEPTH * t + 1, 2 * prefix)) for t in range(TREES)))
     trees = reps.select("id", "grams", F.posexplode(nodes).alias("tree", "part"))
     meet = lambda df: df.repartition(*MEETING).sortWithinPartitions(*MEETING)

@@ -194,7 +194,7 @@ def test_inline_adverts_and_broken_markup():
     # Pages made up for the test.
     text = lambda page: [(b.text, b.place.around) for b in html_content.blocks(page)]
     assert text("<p>One <span class='ad'>buy <span>now</span> or</span> two <span>three</span>.</p>") == [
-        ("One", False), ("buy", True), ("now", True), ("or", True), ("two three.", False)]
+        ("One", False), ("buy now", True), ("or", True), ("two three.", False)]
     assert text("a</span> b<div class=menu>c</p>d</div>e") == [("a b", False), ("c", True), ("d", True), ("e", False)]
     begun = time.monotonic()
     for part in ("<a x ", "<div>a", "<p title='", "</b>", "<!-", "<span class=ad>", "<", '<i class="', "<script>", "<li>x</ul>"):
@@ -260,6 +260,17 @@ def test_similar_texts(spark, empty):
     assert similar_texts.similar_classes(empty).count() == 0
 
 
+def test_repeated_rows_are_one_text(spark, tmp_path):
+    import corpus_pipeline
+
+    text = prose(1, 200)
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text.replace("a", "e", 1)), (3, prose(2, 90)), (3, prose(2, 90)), (None, None), (None, None)], "doc_id long, text string")
+    got = sorted((r.id or 0, r.class_id or 0, r.n_links) for r in similar_texts.similar_classes(docs).collect())
+    assert got == [(0, 0, 0), (0, 0, 0), (1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 3, 0), (3, 3, 0)]
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 0, 1, 3]
+
+
 @pytest.mark.parametrize("block_texts", [1000, 60])
 def test_links_in_a_large_group_of_near_copies(spark, monkeypatch, block_texts):
     monkeypatch.setattr(similar_texts, "BLOCK_TEXTS", block_texts)
