@@ -25,7 +25,9 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without an id can't be told apart from others and stay.
     """
-    classes = similar_texts.similar_classes(docs)
+    classes = write_snapshot(spark, similar_texts.similar_classes(docs), "text_classes")
+    if classes.where("id is not null").groupBy("id").count().where("count > 1").limit(1).count():
+        docs = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).unionAll(docs.where("doc_id is null"))
     return docs.join(classes.where("id != class_id").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
