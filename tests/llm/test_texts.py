@@ -125,6 +125,25 @@ def test_shared_passages(spark, empty):
     assert passages.shared_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("every", [6, 8, 10])
+def test_passages_with_many_changed_words(spark, every):
+    texts = []
+    for k, n in enumerate([61, 70, 80, 90, 100] * 12):
+        part = prose(1000 * every + k, n)
+        texts += [prose(k, 40) + " " + part + " " + prose(k + 100, 40), prose(k + 200, 30) + " " + edited(part, every) + " " + prose(k + 300, 30)]
+    found = {(r.id, r.source_id) for r in passages.shared_passages(frame(spark, texts)).collect()}
+    assert found <= {(k + 1, k) for k in range(0, len(texts), 2)} and len(found) >= 0.9 * len(texts) / 2
+
+
+def test_passages_whose_parts_stand_in_earlier_texts(spark):
+    texts = []
+    for k in range(60):
+        part = prose(k + 5000, 60).split()
+        texts += [f"{prose(9 * k + j, 40)} {' '.join(x)} {prose(9 * k + j + 2000, 30)}" for j, x in enumerate([part[:25], part[18:43], part[35:], part, part])]
+    found = {(r.id, r.source_id) for r in passages.shared_passages(frame(spark, texts)).collect()}
+    assert found <= {(k + 4, k + 3) for k in range(0, len(texts), 5)} and len(found) >= 0.85 * 60
+
+
 def test_passages_reach_as_far_as_texts_are_alike():
     a = np.arange(20_000)
     b = np.where((a % 50 == 7) | (a >= 15_000), -1, a)
