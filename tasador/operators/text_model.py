@@ -8,11 +8,13 @@ comparisons between them rest on extrapolation.
 from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasador.operators.quantiles import ranked_values
+from tasador.sources import write_snapshot
 
 TOKEN_RE = r"[\p{L}\p{N}_]{2,}"
 
@@ -36,7 +38,8 @@ def tfidf(df: DataFrame, id_col: str, text_col: str, null_text: str, stop_words:
     """
     n_docs = df.select(F.count(F.lit(1)).alias("__n"))
     tok = tokens(df, id_col, text_col, null_text, stop_words)
-    tf = tok.groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    # stored, as vocabulary, weights and norms all come from these counts: texts are read and cut into words once
+    tf = write_snapshot(df.sparkSession, tok.groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf")), "term_counts")
     totals = tf.groupBy("term").agg(F.sum("tf").alias("__total"), F.count(F.lit(1)).alias("__df"))
     vocab = totals.orderBy(F.col("__total").desc(), F.col("term").asc()).limit(max_features)
     from pyspark.sql import Window
@@ -57,17 +60,23 @@ def split_assignment(ids: DataFrame, test_share: float = 0.2, seed: int = 42) ->
 
 
 def feature_vectors(ids: DataFrame, weights: DataFrame, vocab: DataFrame, size: int) -> DataFrame:
-    """Dense feature vector per id (absent terms 0); ids without terms get zeros."""
+    """Feature vector per id (absent terms 0), sparse where that is shorter; ids without terms get zeros."""
     wi = weights.join(F.broadcast(vocab), "term")
     per = wi.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct(
         F.col("index").cast("int"), "weight"))).alias("__m"))
     x = ids.join(per, "id", "left")
     dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
                         lambda i: F.coalesce(F.try_element_at(F.col("__m"), i), F.lit(0.0)))
-    return x.withColumn("features", array_to_vector(dense)).drop("__m")
+    x = x.withColumn("__dense", array_to_vector(dense)).drop("__m")
+    return VectorAssembler(inputCols=["__dense"], outputCol="features").transform(x).drop("__dense")
 
 
 def fit_forest(train: DataFrame, num_trees: int = 100, max_depth: int = 10, seed: int = 42):
+    """A forest for ``label`` from ``features``, with one task per shuffle partition.
+
+    Stored features may lie in a few small files, which one task would read.
+    """
+    train = train.repartition(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id").sortWithinPartitions("id")
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
                                 maxDepth=max_depth, seed=seed)
     return rf.fit(train)
