@@ -96,7 +96,7 @@ def raw_listing_eda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploratory pass over raw tiles as one long table (section, group, name, value):
     value counts, price and mileage summaries, condition counts, extremes, rare brands."""
     tiles = read_table(spark, data_dir, "listing_raw").dropDuplicates(schemas.SLOT_KEY)
-    typed = tiles.select("id", "region", "combustible", "transmision", "vendedor",
+    typed = tiles.select("id", "region", "combustible", "transmision", "vendedor", F.trim("precio_clp").alias("price_text"),
                          parse_price("precio_clp").alias("precio"),
                          parse_mileage("kilometraje").alias("km"), parse_year("anio").alias("anio"))
     vc = P.value_counts(typed, ["region", "combustible", "transmision"]).select(
@@ -110,7 +110,7 @@ def raw_listing_eda(spark: SparkSession, data_dir: str) -> DataFrame:
             for c in ["n", "mean", "std", "min", "q1", "median", "q3", "max"]])))
 
     cond = P.named_counts(typed, {
-        "price_missing": F.col("precio").isNull(), "km_missing": F.col("km").isNull(),
+        "price_missing": F.col("precio").isNull(), "price_on_request": F.col("price_text") == "Consultar", "km_missing": F.col("km").isNull(),
         "km_negative": F.col("km") < 0, "km_over_300k": F.col("km") > 300_000,
         "year_before_2000": F.col("anio") < 2000,
         "seller_private": F.col("vendedor") == "Particular",
