@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tasador.functions import text
 from tasador.functions.flags import dealer_flag, keyword_flags
 from tasador.functions.parse import (parse_day_first_date, parse_iso_date, parse_mileage,
                                      parse_price, parse_year, round_half_even, title_case)
@@ -83,3 +84,12 @@ def test_keyword_flags_ignore_negation_and_accents(spark):
                                 ("Papeles al día, como nuevo",)], "d string")
     rows = [tuple(r) for r in df.select(*keyword_flags("d")).collect()]
     assert rows == [(1, 0, 0, 0), (0, 1, 0, 0), (0, 0, 0, 0), (0, 0, 0, 0), (0, 0, 1, 1)]
+
+
+def test_folding_needs_few_literals(spark, monkeypatch):
+    made, lit = [], text.F.lit
+    monkeypatch.setattr(text.F, "lit", lambda value: made.append(value) or lit(value))
+    folded = text.fold_to_ascii("name")
+    assert len(made) < 20
+    row = spark.createDataFrame([("Ĳssel ½ Æon",)], "name string").select(folded).first()
+    assert row[0] == "ijssel 12 on"
