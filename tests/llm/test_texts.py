@@ -119,7 +119,7 @@ def test_shared_passages(spark, empty):
     part = prose(1, 80)
     texts = ODD + [prose(2, 40) + " " + part, part + " " + prose(3, 40), prose(4, 20) + " " + edited(part, 15), prose(5, 200), " ".join(part.split()[:30])]
     rows = passages.shared_passages(frame(spark, texts)).collect()
-    assert {(r.id - len(ODD), r.source_id - len(ODD)) for r in rows} == {(1, 0), (2, 0)}
+    assert {(r.id - len(ODD), r.source_id - len(ODD)) for r in rows} == {(1, 0), (2, 0), (2, 1)}
     exact = next(r for r in rows if r.id == len(ODD) + 1)
     assert texts[exact.id][exact.start:exact.stop] == part == texts[exact.source_id][exact.source_start:exact.source_stop]
     assert passages.shared_passages(empty).count() == 0
@@ -135,6 +135,24 @@ def test_passages_with_many_changed_words(spark, every):
     assert found <= {(k + 1, k) for k in range(0, len(texts), 2)} and len(found) >= 0.9 * len(texts) / 2
 
 
+def test_passages_with_a_fifth_of_their_words_changed(spark):
+    texts = []
+    for k in range(60):
+        part = prose(k + 7000, 60).split()
+        changed = set(random.Random(k).sample(range(60), 11))
+        other = " ".join(f"changed{j}" if j in changed else word for j, word in enumerate(part))
+        texts += [prose(k, 40) + " " + " ".join(part) + " " + prose(k + 100, 40), prose(k + 200, 30) + " " + other + " " + prose(k + 300, 30)]
+    found = {(r.id, r.source_id) for r in passages.shared_passages(frame(spark, texts)).collect()}
+    assert found == {(k + 1, k) for k in range(0, len(texts), 2)}
+
+
+def test_passages_are_tied_to_every_earlier_text_that_has_them(spark):
+    part = prose(8000, 60)
+    texts = [f"{prose(k, 40)} {part} {prose(k + 100, 40)}" for k in range(5)]
+    found = {(r.id, r.source_id) for r in passages.shared_passages(frame(spark, texts)).collect()}
+    assert found == {(a, b) for a in range(5) for b in range(a)}
+
+
 def test_passages_whose_parts_stand_in_earlier_texts(spark):
     texts = []
     for k in range(60):
