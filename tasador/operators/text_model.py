@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasador.operators.forests import dealt_by_id
 from tasador.operators.quantiles import ranked_values
 from tasador.sources import write_snapshot
 
@@ -72,11 +73,11 @@ def feature_vectors(ids: DataFrame, weights: DataFrame, vocab: DataFrame, size:
 
 
 def fit_forest(train: DataFrame, num_trees: int = 100, max_depth: int = 10, seed: int = 42):
-    """A forest for ``label`` from ``features``, with one task per shuffle partition.
+    """A forest for ``label`` from ``features``.
 
-    Stored features may lie in a few small files, which one task would read.
+    Stored features may lie in a few small files, which one task would read, so the rows are dealt anew.
     """
-    train = train.repartition(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id").sortWithinPartitions("id")
+    train = dealt_by_id(train, "id")
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
                                 maxDepth=max_depth, seed=seed)
     return rf.fit(train)

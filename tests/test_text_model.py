@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from tasador.operators import text_model as M
+from tasador.operators.forests import LEAST_TASKS, dealt_by_id
 
 
 def test_auc_golden(spark):
@@ -55,3 +56,12 @@ def test_planted_signal_separates_and_shuffled_labels_do_not(spark):
     assert auc(docs.select("id", "label")) > 0.95
     shuffled = spark.createDataFrame([(i, rng.randint(0, 1)) for i in range(600)], "id long, label int")
     assert 0.3 < auc(shuffled) < 0.7
+
+
+def test_tasks_of_a_forest_follow_its_rows(spark):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert dealt_by_id(spark.range(1000), "id").rdd.getNumPartitions() == LEAST_TASKS
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
