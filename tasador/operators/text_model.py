@@ -7,10 +7,13 @@ comparisons between them rest on extrapolation.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasador.operators.forests import dealt_by_id
@@ -20,37 +23,49 @@ from tasador.sources import write_snapshot
 TOKEN_RE = r"[\p{L}\p{N}_]{2,}"
 
 
-def tokens(df: DataFrame, id_col: str, text_col: str, null_text: str,
-           stop_words: DataFrame) -> DataFrame:
-    """(id, term) per token occurrence: lower-cased runs of 2+ word characters, stop words out."""
-    d = F.lower(F.coalesce(F.col(text_col), F.lit(null_text)))
-    t = df.select(F.col(id_col).alias("id"), F.explode(F.regexp_extract_all(d, F.lit(TOKEN_RE), 0)).alias("term"))
-    # the stop list is small; AQE broadcasts it once its measured size is known
-    return t.join(stop_words.select(F.col("word").alias("term")).distinct(), "term", "left_anti")
+def terms_of(text: Column) -> Column:
+    """Lower-cased runs of 2+ word characters of a text, in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_RE), 0)
 
 
-def tfidf(df: DataFrame, id_col: str, text_col: str, null_text: str, stop_words: DataFrame,
-          max_features: int = 300) -> tuple[DataFrame, DataFrame]:
-    """TF-IDF of the ``max_features`` most frequent terms, rows L2-normalised.
+def _one_text_per_id(texts: DataFrame) -> DataFrame:
+    """Texts (id, text) with those of a repeated id joined; otherwise they stay where they are."""
+    if not texts.groupBy("id").count().where("count > 1").limit(1).count():
+        return texts
+    return texts.groupBy("id").agg(F.concat_ws("\n", F.collect_list("text")).alias("text"))
 
-    weight = tf * (ln((1 + N) / (1 + df)) + 1).  Returns (weights: id, term,
-    weight; vocabulary: term, index, ordered by corpus count then term).
-    The vocabulary has at most ``max_features`` rows, so it is broadcast.
+
+def tfidf_vectors(df: DataFrame, id_col: str, text_col: str, null_text: str, stop_words: DataFrame,
+                  max_features: int = 300) -> tuple[DataFrame, DataFrame]:
+    """TF-IDF of the ``max_features`` most frequent terms as one sparse vector per id, of length 1.
+
+    weight = tf * (ln((1 + N) / (1 + df)) + 1).  Returns (id, weights) and the
+    vocabulary (term, index), ordered by corpus count then term.  Terms are
+    counted inside each text, so no (id, term) pairs are shuffled.
     """
-    n_docs = df.select(F.count(F.lit(1)).alias("__n"))
-    tok = tokens(df, id_col, text_col, null_text, stop_words)
-    # stored, as vocabulary, weights and norms all come from these counts: texts are read and cut into words once
-    tf = write_snapshot(df.sparkSession, tok.groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf")), "term_counts")
-    totals = tf.groupBy("term").agg(F.sum("tf").alias("__total"), F.count(F.lit(1)).alias("__df"))
-    vocab = totals.orderBy(F.col("__total").desc(), F.col("term").asc()).limit(max_features)
-    from pyspark.sql import Window
-    vocab = vocab.select("term", "__df", (F.row_number().over(
-        Window.orderBy(F.col("__total").desc(), F.col("term").asc())) - 1).alias("index"))  # <= max_features rows
-    w = tf.join(F.broadcast(vocab), "term").crossJoin(F.broadcast(n_docs))  # one row
-    w = w.withColumn("__raw", F.col("tf") * (F.ln((1 + F.col("__n")) / (1 + F.col("__df"))) + 1))
-    norms = w.groupBy("id").agg(F.sqrt(F.sum(F.col("__raw") * F.col("__raw"))).alias("__norm"))
-    out = w.join(norms, "id").select("id", "term", (F.col("__raw") / F.col("__norm")).alias("weight"))
-    return out.where(F.col("weight") != 0), vocab.select("term", "index")
+    spark = df.sparkSession
+    texts = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit(null_text)).alias("text"))
+    terms = texts.select(F.explode(terms_of(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    terms = terms.join(stop_words.select(F.col("word").alias("term")).distinct(), "term", "left_anti")
+    top = [r["term"] for r in terms.orderBy(F.col("n").desc(), F.col("term").asc()).limit(max_features).collect()]
+    vocab = spark.createDataFrame(list(zip(top, range(len(top)))), "term string, index int")
+
+    counter = CountVectorizerModel.from_vocabulary(top or [""], inputCol="terms", outputCol="counts")  # no term is empty
+    counts = counter.transform(_one_text_per_id(texts).select("id", terms_of(F.col("text")).alias("terms"))).select("id", "counts")
+    # stored, as both the document frequencies and the weights come from these counts
+    counts = write_snapshot(spark, counts, "term_counts")
+    n, found = texts.count(), IDF(inputCol="counts").fit(counts).docFreq
+    idf = Vectors.dense([math.log((1 + n) / (1 + d)) + 1 for d in found])
+    raw = ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="raw").transform(counts)
+    return Normalizer(inputCol="raw", outputCol="weights").transform(raw).where("id is not null").select("id", "weights"), vocab
+
+
+def tfidf(df: DataFrame, id_col: str, text_col: str, null_text: str, stop_words: DataFrame,
+          max_features: int = 300) -> tuple[DataFrame, DataFrame]:
+    """The weights of :func:`tfidf_vectors` as rows (id, term, weight), and its vocabulary."""
+    vectors, vocab = tfidf_vectors(df, id_col, text_col, null_text, stop_words, max_features)
+    w = vectors.select("id", F.posexplode(vector_to_array("weights")).alias("index", "weight")).where("weight != 0")
+    return w.join(F.broadcast(vocab), "index").select("id", "term", "weight"), vocab  # max_features rows at most
 
 
 def split_assignment(ids: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -61,15 +76,19 @@ def split_assignment(ids: DataFrame, test_share: float = 0.2, seed: int = 42) ->
 
 
 def feature_vectors(ids: DataFrame, weights: DataFrame, vocab: DataFrame, size: int) -> DataFrame:
-    """Feature vector per id (absent terms 0), sparse where that is shorter; ids without terms get zeros."""
-    wi = weights.join(F.broadcast(vocab), "term")
-    per = wi.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct(
-        F.col("index").cast("int"), "weight"))).alias("__m"))
-    x = ids.join(per, "id", "left")
-    dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                        lambda i: F.coalesce(F.try_element_at(F.col("__m"), i), F.lit(0.0)))
-    x = x.withColumn("__dense", array_to_vector(dense)).drop("__m")
-    return VectorAssembler(inputCols=["__dense"], outputCol="features").transform(x).drop("__dense")
+    """Feature vector per id (absent terms 0); ids without terms get zeros.
+
+    ``weights`` holds one vector per id (id, weights) or one row per id and term (id, term, weight).
+    """
+    if "weights" not in weights.columns:
+        per = weights.join(F.broadcast(vocab), "term").groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct(
+            F.col("index").cast("int"), "weight"))).alias("__m"))
+        dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
+                            lambda i: F.coalesce(F.try_element_at(F.col("__m"), i), F.lit(0.0)))
+        weights = per.select("id", array_to_vector(dense).alias("weights"))
+    x = ids.join(weights, "id", "left")
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), size))
+    return x.withColumn("features", F.coalesce("weights", zeros)).drop("weights")
 
 
 def fit_forest(train: DataFrame, num_trees: int = 100, max_depth: int = 10, seed: int = 42):

@@ -32,7 +32,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_model_run(spark: SparkSession, data_dir: str, stop_sets, null_text: str):
     """Features, split, fitted forest and held-out scores of one pass."""
     autos = read_table(spark, data_dir, "autos").select("id", "descripcion", "tipo_vendedor")
-    weights, vocab = M.tfidf(autos, "id", "descripcion", null_text, _stop(spark, data_dir, stop_sets))
+    weights, vocab = M.tfidf_vectors(autos, "id", "descripcion", null_text, _stop(spark, data_dir, stop_sets))
     vocab = write_snapshot(spark, vocab, "text_vocabulary")
     size = max(vocab.count(), 1)
     labels = autos.select("id", dealer_flag("tipo_vendedor", "c").alias("label"))

@@ -58,6 +58,18 @@ def test_planted_signal_separates_and_shuffled_labels_do_not(spark):
     assert 0.3 < auc(shuffled) < 0.7
 
 
+def test_vectors_join_texts_of_a_repeated_id(spark):
+    docs = spark.createDataFrame([(1, "auto rojo"), (1, "Auto azul"), (2, "y"), (None, "rojo"), (3, None)], "id long, d string")
+    stop = spark.createDataFrame([("y", "base"), ("sin_texto", "base")], "word string, word_set string")
+    vectors, vocab = M.tfidf_vectors(docs, "id", "d", "sin_texto", stop)
+    assert [r["term"] for r in vocab.orderBy("index").collect()] == ["auto", "rojo", "azul"]
+    got = {r["id"]: r["weights"].toArray().tolist() for r in vectors.collect()}
+    raw = [2 * (math.log(6 / 2) + 1), math.log(6 / 3) + 1, math.log(6 / 2) + 1]
+    norm = math.sqrt(sum(v * v for v in raw))
+    assert set(got) == {1, 2, 3} and got[2] == got[3] == [0, 0, 0]
+    assert all(abs(a - b / norm) < 1e-12 for a, b in zip(got[1], raw))
+
+
 def test_tasks_of_a_forest_follow_its_rows(spark):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "200")
